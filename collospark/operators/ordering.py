@@ -14,23 +14,26 @@ from pyspark.sql import functions as F
 
 from collospark import runtime
 
-REPORT_ORDER = (F.col("decade").asc(), F.col("npmi").desc(), F.col("w1").asc(), F.col("w2").asc())
+def report_order() -> tuple[Column, ...]:
+    """Decade ascending, score descending, then first and second word."""
+    return (F.col("decade").asc(), F.col("npmi").desc(), F.col("w1").asc(), F.col("w2").asc())
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def order_collocations(df: DataFrame) -> DataFrame:
     """Sort pairs into report order (a range-partitioned global sort)."""
-    return df.orderBy(*REPORT_ORDER)
+    return df.orderBy(*report_order())
 
 
-def with_position(df: DataFrame, order: Sequence[Column] = REPORT_ORDER, name: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column] | None = None, name: str = "pos") -> DataFrame:
     """Add a 1-based position in a total order without funnelling rows through one task.
 
     Rows are range-partitioned on the order and sorted inside each range; a
     row's position is the number of rows in earlier ranges plus its index in
     its own.  Only the per-range sizes, one row per range, meet in one place.
     """
+    order = report_order() if order is None else order
     spark = df.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = runtime.cut_lineage(

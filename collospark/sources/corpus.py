@@ -43,15 +43,16 @@ def read_ngram_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     raise ValueError(f"unknown corpus format {fmt!r}; use parquet, text or sequence")
 
 
-def parse_records(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_records(lines: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
     """``ngram, year, match_count`` from tab fields 1-3, other columns kept; later fields ignored.
 
     A line with fewer than three fields, or a year or count that is not an
-    integer, fails the query.  The n-gram is kept exactly as stored.
+    integer, fails the query.  The n-gram is kept exactly as stored; the raw
+    line is kept too when ``keep_value`` is set.
     """
     fields = tab_fields(value_col)
     return lines.select(
-        *[c for c in lines.columns if c != value_col],
+        *[c for c in lines.columns if keep_value or c != value_col],
         F.get(fields, 0).alias("ngram"),
         strict_int(F.get(fields, 1), "int", "year").alias("year"),
         strict_int(F.get(fields, 2), "bigint", "match_count").alias("match_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from collospark import runtime
 from collospark.functions.scoring import report_line
-from collospark.operators.ordering import REPORT_ORDER
+from collospark.operators.ordering import report_order
 
 
 def format_report(scores: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def write_report(scores: DataFrame, path: str, single_file_rows: int | None = No
     if runtime.at_most(lines, limit):
         (
             lines.repartition(1)
-            .sortWithinPartitions(*REPORT_ORDER)
+            .sortWithinPartitions(*report_order())
             .select("line")
             .write.mode("overwrite")
             .text(path)
         )
         return "single"
-    lines.orderBy(*REPORT_ORDER).select("line").write.mode("overwrite").text(path)
+    lines.orderBy(*report_order()).select("line").write.mode("overwrite").text(path)
     return "parts"
