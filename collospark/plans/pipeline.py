@@ -239,3 +239,56 @@ def audit_totals(
         sign_totals(scores).select(F.struct("*")).scalar().alias("s"),
         keep_totals(shares, min_npmi, min_rel_npmi).select(F.struct("*")).scalar().alias("k"),
     ).select("l.*", "s.*", "k.*").select(*AUDIT_COLUMNS)
+
+
+def merge_pair_counts(saved_counts: DataFrame, delivery_counts: DataFrame) -> DataFrame:
+    """Add a delivery's pair counts to saved ones: ``decade, w1, w2, c12, c12_delivery``.
+
+    A union and one grouped sum, so pairs new in the delivery are inserted and
+    pairs only in the saved table keep their count; no join, so no hot key
+    meets in one task.
+    """
+    zero = F.lit(0).cast("bigint")
+    old = saved_counts.select("decade", "w1", "w2", F.col("c12").alias("_old"), zero.alias("_new"))
+    new = delivery_counts.select("decade", "w1", "w2", zero.alias("_old"), F.col("c12").alias("_new"))
+    return (
+        old.unionByName(new)
+        .groupBy("decade", "w1", "w2")
+        .agg(F.sum("_old").alias("_old"), F.sum("_new").alias("c12_delivery"))
+        .select("decade", "w1", "w2", (F.col("_old") + F.col("c12_delivery")).alias("c12"), "c12_delivery")
+    )
+
+
+def refresh_with_delivery(
+    run: ExtractionRun,
+    delivery: DataFrame,
+    out_dir: str,
+    min_npmi,
+    min_rel_npmi,
+    *,
+    stop_words=HEBREW_STOP_WORDS,
+    token_pattern: str = HEBREW_WORD,
+) -> ExtractionRun:
+    """Merge a delivery of typed records into a finished run and redo statistics, scores and selection.
+
+    The corpus is not reread: the delivery is counted on its own and added to
+    the run's saved pair counts.  Every decade is rescored, since the
+    corpus-wide marginals and total change everywhere.
+    """
+    check_threshold(min_npmi, "min_npmi")
+    check_threshold(min_rel_npmi, "min_rel_npmi")
+    spark = run.spark
+    fresh = ExtractionRun(spark, out_dir, run.stats_format)
+    delivered = tally_corpus(delivery, stop_words, token_pattern)
+    tally = (
+        run.tally().unionByName(delivered)
+        .groupBy("decade", "w1", "w2")
+        .agg(F.sum("c12").alias("c12"), F.sum("lines").alias("lines"))
+    )
+    tally.write.mode("overwrite").parquet(fresh.tally_path)
+    pairs = pairs_of(fresh.tally()).select("decade", "w1", "w2", "c12")
+    write_stats(pair_statistics(pairs), fresh.stats_path, fresh.stats_format)
+    score_step(fresh)
+    select_step(fresh, min_npmi, min_rel_npmi)
+    audit_step(fresh, min_npmi, min_rel_npmi)
+    return fresh
