@@ -59,13 +59,16 @@ def attach_totals(
     return big_salted.join(totals_salted, keys + ["_salt"]).drop("_salt")
 
 
-def inline_words(stop_words, limit: int = 100_000) -> tuple[str, ...] | DataFrame:
+def inline_words(stop_words) -> tuple[str, ...] | DataFrame:
     """Stop words as a tuple for an in-set test, or as a one-column DataFrame when too many.
 
     Accepts any iterable of strings or a DataFrame whose first column holds
-    the words.  A DataFrame is collected only after counting it.
+    the words.  A DataFrame is collected only after counting it against
+    ``collospark.inlineWords`` (default 100,000); a longer list stays
+    distributed and is matched by joins.
     """
     if isinstance(stop_words, DataFrame):
+        limit = runtime.setting(stop_words.sparkSession, "inlineWords", 100_000)
         words = stop_words.select(F.col(stop_words.columns[0]).alias("word")).filter(F.col("word").isNotNull())
         if runtime.at_most(words, limit):
             return tuple(sorted({r.word for r in words.collect()}))
