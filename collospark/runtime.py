@@ -67,19 +67,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/collospark/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and drop its lineage.
+    """Save ``df`` as a Parquet table in the shared folder and return the table, without lineage.
 
-    Later stages read the saved blocks, so a lost executor costs only its own
-    tasks and a table read by several branches is computed once.
+    Later stages read the saved files, so a lost executor costs only its own
+    tasks, a table read by several branches is computed once, and readers
+    fetch only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def at_most(df: DataFrame, rows: int) -> bool:
