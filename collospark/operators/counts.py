@@ -76,11 +76,12 @@ def pair_statistics(pairs: DataFrame) -> DataFrame:
 
     Two many-to-one joins; no pair is lost.  Each marginal table is saved
     once, counted, and then broadcast or joined with hot words split over
-    several tasks (see ``attach_totals``).  ``n`` is a scalar subquery.
+    several tasks (see ``attach_totals``).  ``n`` is a scalar subquery over
+    the first-word totals, which sum to it and are far fewer than the pairs.
     """
     firsts = runtime.cut_lineage(first_word_counts(pairs))
     seconds = runtime.cut_lineage(second_word_counts(pairs))
-    total = corpus_total(pairs).select("n").scalar()
+    total = firsts.agg(F.coalesce(F.sum("c1"), F.lit(0)).cast("bigint").alias("n")).scalar()
     stats = attach_totals(pairs, firsts, ["w1"])
     stats = attach_totals(stats, seconds, ["w2"])
     return stats.select(*PAIR_KEY, "c12", "c1", "c2", total.alias("n"))

@@ -95,6 +95,10 @@ class ExtractionRun:
     def tally_path(self) -> str:
         return f"{self.out_dir}/pair_counts"
 
+    @property
+    def line_totals_path(self) -> str:
+        return f"{self.out_dir}/line_totals"
+
     @property
     def stats_path(self) -> str:
         return f"{self.out_dir}/statistics"
@@ -134,8 +138,9 @@ class ExtractionRun:
 def count_step(
     run: ExtractionRun, records: DataFrame, stop_words=HEBREW_STOP_WORDS, token_pattern: str = HEBREW_WORD
 ) -> None:
-    """Count valid pairs and rejected lines, then save pair counts and pair statistics."""
+    """Count valid pairs and rejected lines, then save pair counts, line totals and pair statistics."""
     tally_corpus(records, stop_words, token_pattern).write.mode("overwrite").parquet(run.tally_path)
+    line_totals(run.tally()).coalesce(1).write.mode("overwrite").parquet(run.line_totals_path)
     pairs = pairs_of(run.tally()).select("decade", "w1", "w2", "c12")
     write_stats(pair_statistics(pairs), run.stats_path, run.stats_format)
 

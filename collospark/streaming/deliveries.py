@@ -14,8 +14,9 @@ a stop and restart neither loses nor double-counts a row:
   are complete.
 * audit totals: a streaming aggregate whose one-row state lives in the
   checkpoint; each batch rewrites the current totals.
-* collocations: after each pair-count snapshot the whole corpus is rescored,
-  since corpus-wide marginals and total change every decade's scores.
+* collocations: after each pair-count snapshot the pair statistics are saved
+  and the whole corpus is rescored, since corpus-wide marginals and total
+  change every decade's scores.
 """
 
 from __future__ import annotations
@@ -163,8 +164,11 @@ def start_collocations(
     words = inline_words(stop_words)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         counts = _add_batch_counts(batch, batch_id, out_dir, words, token_pattern)
-        scores = score_npmi(pair_statistics(counts)).select("decade", "w1", "w2", "npmi")
+        stats_path = f"{out_dir}/statistics/batch={batch_id}"
+        pair_statistics(counts).write.mode("overwrite").parquet(stats_path)
+        scores = score_npmi(spark.read.parquet(stats_path)).select("decade", "w1", "w2", "npmi")
         kept = select_from_scores(scores, min_npmi, min_rel_npmi)
         kept.write.mode("overwrite").parquet(f"{out_dir}/collocations/batch={batch_id}")
         _commit(batch.sparkSession, out_dir, batch_id)
