@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from collospark import runtime
 from collospark.functions.text import HEBREW_STOP_WORDS, HEBREW_WORD
-from collospark.operators.counts import line_totals, pair_statistics, pairs_of, tally_records
+from collospark.operators.counts import line_totals, pair_counts, pair_statistics, pairs_of, tally_records
 from collospark.operators.records import tag_records, with_decade
 from collospark.operators.scores import (
     check_threshold,
@@ -50,12 +50,25 @@ def tally_corpus(records: DataFrame, stop_words=HEBREW_STOP_WORDS, token_pattern
     return tally_records(tag_records(with_decade(records), stop_words, token_pattern))
 
 
+def valid_pair_counts(
+    records: DataFrame, stop_words=HEBREW_STOP_WORDS, token_pattern: str = HEBREW_WORD
+) -> DataFrame:
+    """Pair counts ``decade, w1, w2, c12`` of the valid records only.
+
+    Validity is a filter on the n-gram, so when the records are themselves an
+    aggregate keyed by n-gram, Spark drops invalid n-grams before that
+    aggregate's shuffle.
+    """
+    tagged = tag_records(with_decade(records), stop_words, token_pattern)
+    return pair_counts(tagged.filter(F.col("reason").isNull()))
+
+
 def count_statistics(
     records: DataFrame, stop_words=HEBREW_STOP_WORDS, token_pattern: str = HEBREW_WORD
 ) -> DataFrame:
     """Pair statistics ``decade, w1, w2, c12, c1, c2, n`` of typed records."""
-    tally = runtime.cut_lineage(tally_corpus(records, stop_words, token_pattern))
-    return pair_statistics(pairs_of(tally).select("decade", "w1", "w2", "c12"))
+    pairs = runtime.cut_lineage(valid_pair_counts(records, stop_words, token_pattern))
+    return pair_statistics(pairs)
 
 
 def extract_collocations(
