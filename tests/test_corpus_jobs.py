@@ -77,3 +77,11 @@ def test_top_collocations_rank_by_score(spark, sf001):
         kth = ref.npmi.iloc[-1]
         solid = lambda df: {(r.w1, r.w2) for r in df.itertuples() if abs(r.npmi - kth) >= 1e-12}
         assert solid(mine) == solid(ref)
+
+
+def test_sample_of_everything_equals_the_full_run(spark, sf001):
+    """At fraction 1 the sample is the whole corpus, so the estimate is the exact kept count."""
+    got = J.sampled_kept_estimate(spark, sf001, fraction=1.0).toPandas().set_index("decade")
+    kept = run_sql(sf001, Q.KEPT_SQL).groupby("decade").size()
+    assert dict(got.sampled_kept) == dict(kept)
+    assert dict(got.estimated_kept) == dict(kept)
