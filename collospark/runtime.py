@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Largest number of rows of a per-key table that may be broadcast to every
-# executor.  A word with two counts is well under 100 bytes, so this stays far
-# below the executor memory a broadcast hash table may use.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# executor.  A word with two counts takes well under 100 bytes, so the
+# broadcast table stays within a few tens of megabytes on the driver and on
+# each executor.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 # Rows of the large side one join task should handle for a single key; keys
 # with more rows are split over several tasks.

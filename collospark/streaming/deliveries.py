@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from collospark.functions.text import HEBREW_STOP_WORDS, HEBREW_WORD
@@ -58,7 +59,7 @@ def _committed(spark: SparkSession, out_dir: str, before: int) -> int | None:
     """The newest complete snapshot written by a batch before ``before``, if any."""
     try:
         commits = spark.read.parquet(f"{out_dir}/commits")
-    except Exception:
+    except AnalysisException:
         return None
     row = commits.filter(F.col("batch_id") < before).agg(F.max("batch_id").alias("b")).first()
     return None if row is None or row.b is None else int(row.b)
@@ -143,7 +144,7 @@ def start_audit_counts(
 def current_audit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     try:
         return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out_dir}/audit")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([(0, 0, 0)], AUDIT_SCHEMA)
 
 
