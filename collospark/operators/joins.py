@@ -70,8 +70,9 @@ def inline_words(stop_words) -> tuple[str, ...] | DataFrame:
     if isinstance(stop_words, DataFrame):
         limit = runtime.setting(stop_words.sparkSession, "inlineWords", 100_000)
         words = stop_words.select(F.col(stop_words.columns[0]).alias("word")).filter(F.col("word").isNotNull())
-        if runtime.at_most(words, limit):
-            return tuple(sorted({r.word for r in words.collect()}))
+        head = words.limit(limit + 1).collect()
+        if len(head) <= limit:
+            return tuple(sorted({r.word for r in head}))
         return words.distinct()
     return tuple(sorted(set(_as_iterable(stop_words))))
 

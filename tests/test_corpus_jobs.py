@@ -85,3 +85,18 @@ def test_sample_of_everything_equals_the_full_run(spark, sf001):
     kept = run_sql(sf001, Q.KEPT_SQL).groupby("decade").size()
     assert dict(got.sampled_kept) == dict(kept)
     assert dict(got.estimated_kept) == dict(kept)
+
+
+ODD_CASES = [
+    (J.extract_collocations_from_lines, Q.KEPT_SQL),
+    (J.audit_totals, Q.AUDIT_TOTALS_SQL),
+    (J.rejected_records_by_reason, Q.REJECTED_RECORDS_SQL),
+    (J.duplicate_line_report, Q.DUPLICATE_LINES_SQL),
+    (J.split_year_counts, Q.SPLIT_YEAR_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows(spark, odd, job, sql):
+    """Repeated lines, repeated keys and corrections in the corpus."""
+    assert_same_rows(job(spark, odd).toPandas(), run_sql(odd, sql), None)
