@@ -290,3 +290,8 @@ def pair_frequency_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def perfect_score_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs whose two words occur only together, so their NPMI is exactly 1."""
     return profiles.perfect_pairs(_stats(spark, folder))
+
+
+def vocabulary_growth_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Per decade, valid first words, second words and pairs not seen in any earlier decade."""
+    return profiles.vocabulary_growth(_pairs(spark, folder))

@@ -175,3 +175,12 @@ FROM pairs GROUP BY ALL"""
 
 PERFECT_SCORE_PAIRS_SQL = SHARES + r"""
 SELECT decade, w1, w2, c12, n FROM stats WHERE c12 = c1 AND c12 = c2 AND c12 > 0 AND c12 < n"""
+
+VOCABULARY_GROWTH_SQL = PAIRS + r"""
+, firsts AS (SELECT decade, count(*) AS k FROM (SELECT w1, min(decade) AS decade FROM pairs GROUP BY w1) GROUP BY decade)
+, seconds AS (SELECT decade, count(*) AS k FROM (SELECT w2, min(decade) AS decade FROM pairs GROUP BY w2) GROUP BY decade)
+, both_words AS (SELECT decade, count(*) AS k FROM (SELECT w1, w2, min(decade) AS decade FROM pairs GROUP BY w1, w2) GROUP BY decade)
+SELECT d.decade, coalesce(f.k, 0) AS new_first_words, coalesce(s.k, 0) AS new_second_words, coalesce(b.k, 0) AS new_pairs
+FROM (SELECT DISTINCT decade FROM pairs) d
+LEFT JOIN firsts f ON f.decade = d.decade LEFT JOIN seconds s ON s.decade = d.decade
+LEFT JOIN both_words b ON b.decade = d.decade"""

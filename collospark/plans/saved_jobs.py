@@ -201,3 +201,14 @@ def collocations_in_decade_range(
     path = _saved_scores(spark, folder, "scores")
     wanted = saved.read_scores(spark, path).filter(F.col("decade").between(int(from_decade), int(to_decade)))
     return pipeline.select_from_scores(wanted, min_npmi, min_rel_npmi)
+
+
+def threshold_change_pairs(
+    spark: SparkSession,
+    folder: str,
+    before: tuple = (MIN_NPMI, MIN_REL_NPMI),
+    after: tuple = (0.4, 0.005),
+) -> DataFrame:
+    """Saved pairs that one threshold pair keeps and the other drops, to explain a threshold change."""
+    shares = scores.with_relative_npmi(_score_rows(spark, folder))
+    return profiles.threshold_change(shares, before, after)

@@ -139,3 +139,8 @@ WHERE lines > 1 OR score IS NULL OR isnan(score) OR score < -1 - 1e-9 OR score >
 
 COLLOCATIONS_IN_DECADE_RANGE_SQL = SCORE_SHARES + f"""
 SELECT decade, w1, w2, npmi, rel_npmi FROM score_shares WHERE {KEPT} AND decade BETWEEN 1900 AND 1990"""
+
+THRESHOLD_CHANGE_SQL = SCORE_SHARES + f"""
+SELECT decade, w1, w2, npmi, rel_npmi, kept_before, kept_after FROM (
+  SELECT *, {KEPT} AS kept_before, coalesce(npmi >= 0.4 AND rel_npmi >= 0.005, false) AS kept_after FROM score_shares
+) WHERE kept_before <> kept_after"""

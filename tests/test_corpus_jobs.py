@@ -42,6 +42,7 @@ CASES = [
     (J.file_level_audit, Q.FILE_LEVEL_AUDIT_SQL, ["source_file"]),
     (J.pair_frequency_histogram, Q.PAIR_FREQUENCY_HISTOGRAM_SQL, ["decade", "bucket"]),
     (J.perfect_score_pairs, Q.PERFECT_SCORE_PAIRS_SQL, PAIR),
+    (J.vocabulary_growth_by_decade, Q.VOCABULARY_GROWTH_SQL, ["decade"]),
 ]
 
 

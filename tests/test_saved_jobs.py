@@ -29,6 +29,7 @@ CASES = [
     (J.saved_stats_validation, Q.SAVED_STATS_VALIDATION_SQL, PAIR),
     (J.saved_scores_validation, Q.SAVED_SCORES_VALIDATION_SQL, PAIR),
     (J.collocations_in_decade_range, Q.COLLOCATIONS_IN_DECADE_RANGE_SQL, PAIR),
+    (J.threshold_change_pairs, Q.THRESHOLD_CHANGE_SQL, PAIR),
 ]
 
 
@@ -37,7 +38,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql, key):
     assert_same_rows(job(spark, sf001).toPandas(), run_sql(sf001, sql), key)
 
 
-@pytest.mark.parametrize("job,sql,key", CASES[-3:-1], ids=["odd_stats_validation", "odd_scores_validation"])
+@pytest.mark.parametrize("job,sql,key", CASES[-4:-2], ids=["odd_stats_validation", "odd_scores_validation"])
 def test_validation_on_odd_rows(spark, odd, job, sql, key):
     assert_same_rows(job(spark, odd).toPandas(), run_sql(odd, sql), key)
 
