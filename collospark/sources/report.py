@@ -7,7 +7,6 @@ lines follow the report order (decade, score descending, w1, w2).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from collospark import runtime
 from collospark.functions.scoring import report_line
