@@ -75,15 +75,16 @@ def pair_statistics(pairs: DataFrame) -> DataFrame:
     """Attach ``c1`` by first word, ``c2`` by second word and the scalar ``n`` to every pair.
 
     Two many-to-one joins; no pair is lost.  Each marginal table is saved
-    once, counted, and then broadcast or joined with hot words split over
-    several tasks (see ``attach_totals``).  ``n`` is a scalar subquery over
-    the first-word totals, which sum to it and are far fewer than the pairs.
+    once and counted while it is written, then broadcast or joined with hot
+    words split over several tasks (see ``attach_totals``).  ``n`` is a scalar
+    subquery over the first-word totals, which sum to it and are far fewer
+    than the pairs.
     """
-    firsts = runtime.cut_lineage(first_word_counts(pairs))
-    seconds = runtime.cut_lineage(second_word_counts(pairs))
+    firsts, first_count = runtime.save_counted(first_word_counts(pairs))
+    seconds, second_count = runtime.save_counted(second_word_counts(pairs))
     total = firsts.agg(F.coalesce(F.sum("c1"), F.lit(0)).cast("bigint").alias("n")).scalar()
-    stats = attach_totals(pairs, firsts, ["w1"])
-    stats = attach_totals(stats, seconds, ["w2"])
+    stats = attach_totals(pairs, firsts, ["w1"], totals_count=first_count)
+    stats = attach_totals(stats, seconds, ["w2"], totals_count=second_count)
     return stats.select(*PAIR_KEY, "c12", "c1", "c2", total.alias("n"))
 
 

@@ -25,17 +25,21 @@ def attach_totals(
     rows_col: str = "rows",
     broadcast_rows: int | None = None,
     chunk: int | None = None,
+    totals_count: int | None = None,
 ) -> DataFrame:
     """Inner-join one row of ``totals`` per key onto every row of ``big``.
 
     ``totals`` holds one row per key and, in ``rows_col``, how many rows of
-    ``big`` carry that key; that column is dropped from the result.
+    ``big`` carry that key; that column is dropped from the result.  Pass
+    ``totals_count`` when the number of totals is already known; otherwise
+    they are counted.
     """
     spark = big.sparkSession
     keys = list(keys)
     limit = runtime.broadcast_rows(spark) if broadcast_rows is None else broadcast_rows
     chunk = runtime.chunk_rows(spark) if chunk is None else chunk
-    if runtime.at_most(totals, limit):
+    small = totals_count <= limit if totals_count is not None else runtime.at_most(totals, limit)
+    if small:
         return big.join(F.broadcast(totals.drop(rows_col)), keys)
 
     # Keys whose large-side rows exceed one chunk.  There are at most

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark import runtime
 from collospark.functions.scoring import is_non_negative, npmi, pmi, share
 from collospark.operators.joins import attach_totals
 
@@ -31,9 +32,10 @@ def with_relative_npmi(scores: DataFrame) -> DataFrame:
     """Add ``rel_npmi``: the score over its decade's score sum; null if either is null or the sum is 0.
 
     In a decade whose sum is negative every positive score gets a negative share.
+    The per-decade sums are saved once, so the scores are aggregated once.
     """
-    sums = decade_score_sums(scores).withColumnRenamed("pairs", "rows")
-    joined = attach_totals(scores, sums, ["decade"])
+    sums, decades = runtime.save_counted(decade_score_sums(scores).withColumnRenamed("pairs", "rows"))
+    joined = attach_totals(scores, sums, ["decade"], totals_count=decades)
     return joined.withColumn("rel_npmi", share("npmi", "npmi_sum")).drop("npmi_sum")
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Largest number of rows of a per-key table that may be broadcast to every
 # executor.  A word with two counts takes well under 100 bytes, so the
@@ -81,6 +82,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``cut_lineage``, and also the number of rows, counted while they are written."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    seen = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
+
+
 def at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows; stops counting just past the limit."""
     return df.limit(rows + 1).count() <= rows
