@@ -10,7 +10,9 @@ word costs one row per task, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from collospark import runtime
@@ -66,6 +68,42 @@ def second_word_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("w2").agg(F.sum("c12").alias("c2"), F.count(F.lit(1)).alias("rows"))
 
 
+def word_marginals(pairs: DataFrame) -> DataFrame:
+    """Both marginals in one pass over the pairs: ``w1, w2, total, rows, position``.
+
+    A grouping-sets aggregate: ``position`` 1 rows carry a first word (``w2``
+    null) and its ``c1`` as ``total``; ``position`` 2 rows carry a second
+    word and its ``c2``.  ``rows`` is the word's number of pairs.
+    """
+    return pairs.groupingSets([["w1"], ["w2"]], "w1", "w2").agg(
+        F.sum("c12").alias("total"), F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("position")
+    )
+
+
+def _save_marginals(pairs: DataFrame) -> tuple[DataFrame, int, DataFrame, int]:
+    """Save both marginal tables, partitioned by position, counting each while writing."""
+    spark = pairs.sparkSession
+    path = runtime.new_work_dir(spark, "marginals")
+    seen = Observation(f"marginals-{uuid.uuid4().hex}")
+    position = F.col("position")
+    (
+        word_marginals(pairs)
+        .observe(seen, F.count_if(position == 1).alias("firsts"), F.count_if(position == 2).alias("seconds"))
+        .write.partitionBy("position")
+        .parquet(path)
+    )
+    counts = seen.get
+    firsts = _read_position(spark, path, 1).select("w1", F.col("total").alias("c1"), "rows")
+    seconds = _read_position(spark, path, 2).select("w2", F.col("total").alias("c2"), "rows")
+    return firsts, int(counts["firsts"]), seconds, int(counts["seconds"])
+
+
+def _read_position(spark, path: str, position: int) -> DataFrame:
+    """One position's marginals; the filter on the partition column reads only its files."""
+    schema = "w1 string, w2 string, total bigint, rows bigint, position int"
+    return spark.read.schema(schema).parquet(path).filter(F.col("position") == position)
+
+
 def corpus_total(pairs: DataFrame) -> DataFrame:
     """One row, ``n``: the summed occurrences of all valid records (0 when there are none)."""
     return pairs.agg(F.coalesce(F.sum("c12"), F.lit(0)).cast("bigint").alias("n"))
@@ -74,14 +112,13 @@ def corpus_total(pairs: DataFrame) -> DataFrame:
 def pair_statistics(pairs: DataFrame) -> DataFrame:
     """Attach ``c1`` by first word, ``c2`` by second word and the scalar ``n`` to every pair.
 
-    Two many-to-one joins; no pair is lost.  Each marginal table is saved
-    once and counted while it is written, then broadcast or joined with hot
-    words split over several tasks (see ``attach_totals``).  ``n`` is a scalar
-    subquery over the first-word totals, which sum to it and are far fewer
-    than the pairs.
+    Two many-to-one joins; no pair is lost.  Both marginal tables come from
+    one scan of the pairs, are saved once and counted while written, then
+    broadcast or joined with hot words split over several tasks (see
+    ``attach_totals``).  ``n`` is a scalar subquery over the first-word
+    totals, which sum to it and are far fewer than the pairs.
     """
-    firsts, first_count = runtime.save_counted(first_word_counts(pairs))
-    seconds, second_count = runtime.save_counted(second_word_counts(pairs))
+    firsts, first_count, seconds, second_count = _save_marginals(pairs)
     total = firsts.agg(F.coalesce(F.sum("c1"), F.lit(0)).cast("bigint").alias("n")).scalar()
     stats = attach_totals(pairs, firsts, ["w1"], totals_count=first_count)
     stats = attach_totals(stats, seconds, ["w2"], totals_count=second_count)
