@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.step in ("select", "extract"):
         pipeline.select_step(run, args.min_npmi, args.min_rel_npmi)
     if args.step == "extract":
-        pipeline.audit_step(run, args.min_npmi, args.min_rel_npmi)
+        pipeline.audit_step(run)
         run.audit().show(truncate=False)
     return 0
 

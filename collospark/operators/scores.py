@@ -62,6 +62,21 @@ def select_collocations(shares: DataFrame, min_npmi, min_rel_npmi) -> DataFrame:
     return shares.filter(keep_condition(min_npmi, min_rel_npmi))
 
 
+def non_negative_score():
+    """A pair scores at least 0: its score is defined and ``c12 * n >= c1 * c2`` exactly."""
+    return npmi("c12", "c1", "c2", "n").isNotNull() & is_non_negative("c12", "c1", "c2", "n")
+
+
+def sign_metrics() -> dict:
+    """Aggregate columns counting pairs, non-negative and negative (or undefined) scores."""
+    positive = non_negative_score()
+    return {
+        "pairs": F.count(F.lit(1)),
+        "positive": F.count_if(positive),
+        "negative": F.count_if(~positive),
+    }
+
+
 def sign_totals(scores: DataFrame) -> DataFrame:
     """One row: ``positive`` (non-null score, ``c12 * n >= c1 * c2`` exactly) and ``negative`` (the rest)."""
     positive = F.col("npmi").isNotNull() & is_non_negative("c12", "c1", "c2", "n")

@@ -35,6 +35,7 @@ from collospark.operators.scores import (
     keep_totals,
     score_npmi,
     select_collocations,
+    sign_metrics,
     sign_totals,
     with_relative_npmi,
 )
@@ -112,6 +113,14 @@ class ExtractionRun:
     def line_totals_path(self) -> str:
         return f"{self.out_dir}/line_totals"
 
+    @property
+    def sign_totals_path(self) -> str:
+        return f"{self.out_dir}/sign_totals"
+
+    @property
+    def keep_totals_path(self) -> str:
+        return f"{self.out_dir}/keep_totals"
+
     @property
     def stats_path(self) -> str:
         return f"{self.out_dir}/statistics"
@@ -152,10 +161,26 @@ def count_step(
     run: ExtractionRun, records: DataFrame, stop_words=HEBREW_STOP_WORDS, token_pattern: str = HEBREW_WORD
 ) -> None:
     """Count valid pairs and rejected lines, then save pair counts, line totals and pair statistics."""
-    tally_corpus(records, stop_words, token_pattern).write.mode("overwrite").parquet(run.tally_path)
-    line_totals(run.tally()).coalesce(1).write.mode("overwrite").parquet(run.line_totals_path)
+    save_counts(run, tally_corpus(records, stop_words, token_pattern))
+
+
+def save_counts(run: ExtractionRun, tally: DataFrame) -> None:
+    """Save a tally, its line totals, the pair statistics and their score-sign totals.
+
+    The totals are counted while the tally and the statistics are written,
+    so they cost no extra pass, and are saved so an audit can be assembled
+    after a restart.
+    """
+    valid = F.col("w1").isNotNull()
+    tally, seen = runtime.observed(tally, {
+        "counted": F.coalesce(F.sum(F.when(valid, F.col("lines"))), F.lit(0)),
+        "not_counted": F.coalesce(F.sum(F.when(~valid, F.col("lines"))), F.lit(0)),
+    })
+    tally.write.mode("overwrite").parquet(run.tally_path)
+    runtime.one_row_table(run.spark, seen.get, run.line_totals_path)
     pairs = pairs_of(run.tally()).select("decade", "w1", "w2", "c12")
-    write_stats(pair_statistics(pairs), run.stats_path, run.stats_format)
+    signs = write_stats(pair_statistics(pairs), run.stats_path, run.stats_format, metrics=sign_metrics())
+    runtime.one_row_table(run.spark, signs, run.sign_totals_path)
 
 
 def score_step(run: ExtractionRun) -> None:
@@ -164,27 +189,28 @@ def score_step(run: ExtractionRun) -> None:
 
 
 def select_step(run: ExtractionRun, min_npmi, min_rel_npmi) -> None:
-    """Select kept pairs from the saved scores; save them and the ranked report."""
-    kept = select_from_scores(run.scores(), min_npmi, min_rel_npmi)
+    """Select kept pairs from the saved scores; save them, their totals and the ranked report."""
+    kept, seen = runtime.observed(select_from_scores(run.scores(), min_npmi, min_rel_npmi), {"kept": F.count(F.lit(1))})
     kept.write.mode("overwrite").parquet(run.kept_path)
-    write_report(run.kept(), run.report_path)
+    kept_rows = int(seen.get["kept"])
+    write_report(run.kept(), run.report_path, rows=kept_rows)
+    pairs = run.scores().count()
+    runtime.one_row_table(
+        run.spark, {"filtered": pairs - kept_rows, "not_filtered": kept_rows}, run.keep_totals_path
+    )
 
 
-def audit_step(run: ExtractionRun, min_npmi, min_rel_npmi) -> None:
-    """Save the six audit totals of the run as a one-row table."""
+def audit_step(run: ExtractionRun) -> None:
+    """Save the six audit totals of the run as a one-row table, from the totals its steps saved."""
     spark = run.spark
-    lines = line_totals(run.tally())
-    signs = sign_totals(score_npmi(run.stats()))
-    kept = run.kept().count()
-    pairs = run.scores().count()
-    keep = spark.range(1).select(
-        F.lit(pairs - kept).cast("bigint").alias("filtered"), F.lit(kept).cast("bigint").alias("not_filtered")
-    )
+    parts = [
+        spark.read.parquet(run.line_totals_path),
+        spark.read.parquet(run.sign_totals_path).select("positive", "negative"),
+        spark.read.parquet(run.keep_totals_path),
+    ]
     audit = spark.range(1).select(
-        lines.select(F.struct("*")).scalar().alias("l"),
-        signs.select(F.struct("*")).scalar().alias("s"),
-        keep.select(F.struct("*")).scalar().alias("k"),
-    ).select("l.*", "s.*", "k.*")
+        *[part.select(F.struct("*")).scalar().alias(f"_t{i}") for i, part in enumerate(parts)]
+    ).select("_t0.*", "_t1.*", "_t2.*")
     audit.select(*AUDIT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(run.audit_path)
 
 
@@ -205,7 +231,7 @@ def run_extraction(
     count_step(run, records, stop_words, token_pattern)
     score_step(run)
     select_step(run, min_npmi, min_rel_npmi)
-    audit_step(run, min_npmi, min_rel_npmi)
+    audit_step(run)
     return run
 
 
@@ -303,10 +329,8 @@ def refresh_with_delivery(
         .groupBy("decade", "w1", "w2")
         .agg(F.sum("c12").alias("c12"), F.sum("lines").alias("lines"))
     )
-    tally.write.mode("overwrite").parquet(fresh.tally_path)
-    pairs = pairs_of(fresh.tally()).select("decade", "w1", "w2", "c12")
-    write_stats(pair_statistics(pairs), fresh.stats_path, fresh.stats_format)
+    save_counts(fresh, tally)
     score_step(fresh)
     select_step(fresh, min_npmi, min_rel_npmi)
-    audit_step(fresh, min_npmi, min_rel_npmi)
+    audit_step(fresh)
     return fresh

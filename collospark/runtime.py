@@ -91,6 +91,23 @@ def save_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.parquet(path), int(seen.get["rows"])
 
 
+def observed(df: DataFrame, metrics: dict) -> tuple[DataFrame, Observation]:
+    """``df`` with aggregate ``metrics`` (name to Column) collected while the next action runs over it.
+
+    Place it above any range repartition or sort: their sampling pass would
+    count rows twice.
+    """
+    seen = Observation(f"metrics-{uuid.uuid4().hex}")
+    return df.observe(seen, *[value.alias(name) for name, value in metrics.items()]), seen
+
+
+def one_row_table(spark: SparkSession, values: dict, path: str) -> None:
+    """Save a few named integer totals as a one-row table, replacing an earlier save."""
+    schema = ", ".join(f"{name} bigint" for name in values)
+    row = tuple(int(v) for v in values.values())
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows; stops counting just past the limit."""
     return df.limit(rows + 1).count() <= rows

@@ -18,17 +18,18 @@ def format_report(scores: DataFrame) -> DataFrame:
     return scores.withColumn("line", report_line())
 
 
-def write_report(scores: DataFrame, path: str, single_file_rows: int | None = None) -> str:
+def write_report(scores: DataFrame, path: str, single_file_rows: int | None = None, rows: int | None = None) -> str:
     """Write the report lines of ``scores`` in report order; returns the layout used.
 
     When the pairs number at most ``single_file_rows`` (after counting them),
     one task writes them as one ordered file (``"single"``).  A larger report
     is written by many tasks as range-ordered part files (``"parts"``): read
-    in file-name order they form the same single ordered text.
+    in file-name order they form the same single ordered text.  Pass
+    ``rows`` when the number of pairs is already known.
     """
     limit = runtime.single_file_rows(scores.sparkSession) if single_file_rows is None else single_file_rows
     lines = format_report(scores)
-    if runtime.at_most(lines, limit):
+    if (rows <= limit) if rows is not None else runtime.at_most(lines, limit):
         (
             lines.repartition(1)
             .sortWithinPartitions(*report_order())

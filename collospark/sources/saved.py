@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collospark import runtime
 from collospark.functions.scoring import nan_to_null
 from collospark.functions.text import strict_int, tab_fields
 from collospark.operators.halves import merge_half_stats, merged_as_stats, parse_half_lines, stats_to_half_lines
@@ -21,8 +22,20 @@ SCORES_SCHEMA = "w1 string, w2 string, npmi double, decade int"
 STATS_COLUMNS = ["decade", "w1", "w2", "c12", "c1", "c2", "n"]
 
 
-def write_stats(stats: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Save pair statistics, replacing any earlier save at ``path``."""
+def write_stats(stats: DataFrame, path: str, fmt: str = "parquet", metrics: dict | None = None) -> dict | None:
+    """Save pair statistics, replacing any earlier save at ``path``.
+
+    ``metrics`` (name to aggregate Column over the statistics) are computed
+    during the write and returned.
+    """
+    seen = None
+    if metrics:
+        stats, seen = runtime.observed(stats, metrics)
+    _write_stats(stats, path, fmt)
+    return {k: int(v) for k, v in seen.get.items()} if seen is not None else None
+
+
+def _write_stats(stats: DataFrame, path: str, fmt: str) -> None:
     if fmt == "parquet":
         stats.select(*STATS_COLUMNS).write.mode("overwrite").parquet(path)
     elif fmt == "text":
