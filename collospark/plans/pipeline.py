@@ -43,6 +43,9 @@ from collospark.sources.report import write_report
 from collospark.sources.saved import read_scores, read_stats, write_scores, write_stats
 
 KEPT_COLUMNS = ["decade", "w1", "w2", "npmi", "rel_npmi"]
+KEPT_SCHEMA = "decade int, w1 string, w2 string, npmi double, rel_npmi double"
+TALLY_SCHEMA = "decade int, w1 string, w2 string, c12 bigint, lines bigint"
+AUDIT_SCHEMA = "counted bigint, not_counted bigint, positive bigint, negative bigint, filtered bigint, not_filtered bigint"
 AUDIT_COLUMNS = ["counted", "not_counted", "positive", "negative", "filtered", "not_filtered"]
 
 
@@ -142,7 +145,7 @@ class ExtractionRun:
         return f"{self.out_dir}/audit"
 
     def tally(self) -> DataFrame:
-        return self.spark.read.parquet(self.tally_path)
+        return self.spark.read.schema(TALLY_SCHEMA).parquet(self.tally_path)
 
     def stats(self) -> DataFrame:
         return read_stats(self.spark, self.stats_path, self.stats_format)
@@ -151,10 +154,10 @@ class ExtractionRun:
         return read_scores(self.spark, self.scores_path)
 
     def kept(self) -> DataFrame:
-        return self.spark.read.parquet(self.kept_path)
+        return self.spark.read.schema(KEPT_SCHEMA).parquet(self.kept_path)
 
     def audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.audit_path)
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
 
 
 def count_step(
@@ -204,9 +207,9 @@ def audit_step(run: ExtractionRun) -> None:
     """Save the six audit totals of the run as a one-row table, from the totals its steps saved."""
     spark = run.spark
     parts = [
-        spark.read.parquet(run.line_totals_path),
-        spark.read.parquet(run.sign_totals_path).select("positive", "negative"),
-        spark.read.parquet(run.keep_totals_path),
+        spark.read.schema("counted bigint, not_counted bigint").parquet(run.line_totals_path),
+        spark.read.schema("positive bigint, negative bigint").parquet(run.sign_totals_path),
+        spark.read.schema("filtered bigint, not_filtered bigint").parquet(run.keep_totals_path),
     ]
     audit = spark.range(1).select(
         *[part.select(F.struct("*")).scalar().alias(f"_t{i}") for i, part in enumerate(parts)]
@@ -259,7 +262,7 @@ def rethreshold(spark: SparkSession, scores_path: str, out_dir: str, min_npmi, m
     check_threshold(min_rel_npmi, "min_rel_npmi")
     kept = select_from_scores(read_scores(spark, scores_path), min_npmi, min_rel_npmi)
     kept.write.mode("overwrite").parquet(f"{out_dir}/collocations")
-    saved = spark.read.parquet(f"{out_dir}/collocations")
+    saved = spark.read.schema(KEPT_SCHEMA).parquet(f"{out_dir}/collocations")
     write_report(saved, f"{out_dir}/report")
     return saved
 

@@ -13,8 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from collospark.sources.corpus import parse_records, read_ngram_lines
 
 
+# The columns each input table must hold; reading with them skips schema inference and reads only these.
+SCHEMAS = {
+    "ngram_lines": "source_file string, line_key bigint, value string",
+    "ngram_counts": "ngram string, year int, match_count bigint, volume_count bigint, loaded_at timestamp",
+    "stop_words": "word string",
+    "pair_stat_lines": "part_file string, value string",
+    "score_lines": "part_file string, value string",
+}
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = SCHEMAS.get(name)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +38,7 @@ def corpus_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stop_words(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "stop_words").select("word")
+    return table(spark, folder, "stop_words")
 
 
 def delivery_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def save_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -88,7 +88,7 @@ def save_counted(df: DataFrame) -> tuple[DataFrame, int]:
     path = new_work_dir(spark, "stage")
     seen = Observation(f"rows-{uuid.uuid4().hex}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.parquet(path), int(seen.get["rows"])
+    return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])
 
 
 def observed(df: DataFrame, metrics: dict) -> tuple[DataFrame, Observation]:

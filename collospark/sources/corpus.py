@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from collospark.functions.text import strict_int, tab_fields
 
 LINE_COLUMNS = ["source_file", "line_key", "value"]
+LINE_SCHEMA = "source_file string, line_key bigint, value string"
 RECORD_SCHEMA = "source_file string, line_key bigint, ngram string, year int, match_count bigint"
 
 
@@ -27,7 +28,7 @@ def read_ngram_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     file name is the path given.
     """
     if fmt == "parquet":
-        return spark.read.parquet(path).select(*LINE_COLUMNS)
+        return spark.read.schema(LINE_SCHEMA).parquet(path)
     if fmt == "text":
         return spark.read.text(path).select(
             F.col("_metadata.file_path").alias("source_file"),
