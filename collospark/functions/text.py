@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 HEBREW_WORD = "[א-ת]+"
 
 # The default stop-word list of the Hebrew 2-gram analysis: 150 exact strings,
-# in their original order.  Fifteen of them are marks or digits that the
+# in their standard order.  Fifteen of them are marks or digits that the
 # alphabet test already rejects.
 HEBREW_STOP_WORDS = (
     '״', '׳', 'של', 'רב', 'פי', 'עם', 'עליו', 'עליהם', 'על', 'עד', 'מן', 'מכל', 'מי', 'מהם', 'מה', 'מ',

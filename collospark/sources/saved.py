@@ -3,7 +3,7 @@
 Statistics let scoring restart without rescanning the corpus; scores let the
 thresholds change without rescoring.  Parquet is the default layout: scores
 are partitioned by decade so that reading some decades reads only their
-files.  The text layouts are those of the original step outputs: two
+files.  The text layouts are the established step-output formats: two
 half-lines per pair for statistics, ``decade w1 w2<TAB>npmi`` for scores.
 """
 
