@@ -184,3 +184,19 @@ def test_order_falls_back_to_words(spark):
     )
     got = [(r.decade, r.w1, r.w2) for r in order_collocations(df).collect()]
     assert got == [(1990, "z", "z"), (2000, "a", "b"), (2000, "b", "a"), (2000, "a", "a")]
+
+
+def test_default_stop_words():
+    import re
+
+    from collospark.functions.text import HEBREW_STOP_WORDS, HEBREW_WORD
+
+    assert len(HEBREW_STOP_WORDS) == len(set(HEBREW_STOP_WORDS)) == 150
+    words = [w for w in HEBREW_STOP_WORDS if re.fullmatch(HEBREW_WORD, w)]
+    assert len(words) == 135
+
+
+def test_default_stop_words_apply(spark):
+    rows = [("של A", 1990, 5), ("A B", 1990, 5), ("C D", 1990, 5)]
+    kept = extract_collocations(records(spark, rows), -2.0, -100.0).collect()
+    assert {(r.decade, *letters(r)) for r in kept} == {(1990, "A", "B"), (1990, "C", "D")}
