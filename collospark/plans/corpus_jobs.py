@@ -18,6 +18,7 @@ from collospark import runtime
 from collospark.functions.text import HEBREW_WORD
 from collospark.operators import checks, counts, halves, ordering, profiles, records, scores
 from collospark.plans import pipeline
+from collospark.plans.presentation import rounded
 from collospark.plans.tables import corpus_lines, corpus_records, stop_words
 from collospark.sources import saved
 from collospark.sources.corpus import parse_records as parse_lines
@@ -147,7 +148,7 @@ def extract_collocations_from_lines(
         min_rel_npmi,
         stop_words=stop_words(spark, folder),
     )
-    return run.kept()
+    return rounded(run.kept(), "npmi", "rel_npmi")
 
 
 def resume_after_counting(
@@ -157,7 +158,8 @@ def resume_after_counting(
     first = pipeline.ExtractionRun(spark, runtime.new_work_dir(spark, "count"))
     pipeline.count_step(first, corpus_records(spark, folder), stop_words(spark, folder))
     out = runtime.new_work_dir(spark, "resume")
-    return pipeline.resume_after_counting(spark, first.stats_path, out, min_npmi, min_rel_npmi).kept()
+    kept = pipeline.resume_after_counting(spark, first.stats_path, out, min_npmi, min_rel_npmi).kept()
+    return rounded(kept, "npmi", "rel_npmi")
 
 
 def rethreshold_saved_scores(
@@ -171,9 +173,10 @@ def rethreshold_saved_scores(
         0.01,
         stop_words=stop_words(spark, folder),
     )
-    return pipeline.rethreshold(
+    kept = pipeline.rethreshold(
         spark, earlier.scores_path, runtime.new_work_dir(spark, "rethreshold"), min_npmi, min_rel_npmi
     )
+    return rounded(kept, "npmi", "rel_npmi")
 
 
 def audit_totals(spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI) -> DataFrame:
@@ -237,7 +240,7 @@ def stop_word_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def decade_summary(spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI) -> DataFrame:
     """Per decade: distinct pairs, occurrences, score signs, kept pairs and the score sum."""
-    return profiles.decade_profile(_shares(spark, folder), min_npmi, min_rel_npmi)
+    return rounded(profiles.decade_profile(_shares(spark, folder), min_npmi, min_rel_npmi), "npmi_sum")
 
 
 def vocabulary_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +271,8 @@ def top_collocations_per_decade(
     kept = scores.select_collocations(_shares(spark, folder), min_npmi, min_rel_npmi)
     order = [F.col("npmi").desc(), F.col("w1").asc(), F.col("w2").asc()]
     ranked = ordering.top_k_per_group(kept, ["decade"], order, k)
-    return ranked.select("decade", "w1", "w2", F.col("rank").cast("int").alias("rank"), "npmi", "rel_npmi")
+    out = ranked.select("decade", "w1", "w2", F.col("rank").cast("int").alias("rank"), "npmi", "rel_npmi")
+    return rounded(out, "npmi", "rel_npmi")
 
 
 def counts_beyond_32bit(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from collospark import runtime
 from collospark.operators.counts import pairs_of
 from collospark.plans import pipeline
+from collospark.plans.presentation import rounded
 from collospark.plans.tables import corpus_records, delivery_records, stop_words
 
 MIN_NPMI = 0.5
@@ -29,9 +30,10 @@ def extract_collocations_from_records(
     spark: SparkSession, folder: str, min_npmi=DELIVERY_MIN_NPMI, min_rel_npmi=DELIVERY_MIN_REL_NPMI
 ) -> DataFrame:
     """Each decade's collocations in typed records, the library call on an already converted corpus."""
-    return pipeline.extract_collocations(
+    kept = pipeline.extract_collocations(
         delivery_records(spark, folder), min_npmi, min_rel_npmi, stop_words=stop_words(spark, folder)
     )
+    return rounded(kept, "npmi", "rel_npmi")
 
 
 def incremental_pair_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,4 +59,4 @@ def incremental_collocations_refresh(
         run, delivery_records(spark, folder), runtime.new_work_dir(spark, "refresh"), min_npmi, min_rel_npmi,
         stop_words=words,
     )
-    return fresh.kept()
+    return rounded(fresh.kept(), "npmi", "rel_npmi")

@@ -1,0 +1,21 @@
+"""How jobs present computed scores.
+
+A floating-point sum depends on the order its terms arrive in, and that order
+changes with partitioning and adaptive execution, so the last bits of shares
+and score sums vary from run to run.  Jobs therefore present computed scores,
+shares and sums rounded to ``SCORE_PLACES`` decimals, which makes their output
+reproducible.  Thresholds and rankings always use the unrounded values, and
+scores read from saved text are presented exactly as parsed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SCORE_PLACES = 10
+
+
+def rounded(df: DataFrame, *columns: str, places: int = SCORE_PLACES) -> DataFrame:
+    """``df`` with the given double columns rounded half-up to ``places`` decimals."""
+    return df.withColumns({c: F.round(F.col(c), places) for c in columns})

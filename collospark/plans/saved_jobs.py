@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from collospark import runtime
 from collospark.operators import checks, halves, ordering, profiles, scores
 from collospark.plans import pipeline
+from collospark.plans.presentation import rounded
 from collospark.plans.tables import table
 from collospark.sources import report, saved
 
@@ -45,12 +46,12 @@ def _saved_scores(spark: SparkSession, folder: str, label: str) -> str:
 
 def select_collocations(spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI) -> DataFrame:
     """Saved scores passing both the absolute and the per-decade relative threshold."""
-    return pipeline.select_from_scores(_score_rows(spark, folder), min_npmi, min_rel_npmi)
+    return rounded(pipeline.select_from_scores(_score_rows(spark, folder), min_npmi, min_rel_npmi), "rel_npmi")
 
 
 def decade_score_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per decade: the sum of its scores (the share denominator) and its number of lines."""
-    return scores.decade_score_sums(_score_rows(spark, folder))
+    return rounded(scores.decade_score_sums(_score_rows(spark, folder)), "npmi_sum")
 
 
 def merge_half_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def merge_half_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def relative_npmi(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved score with its share of the decade's score sum."""
-    return scores.with_relative_npmi(_score_rows(spark, folder)).select(*PAIR, "npmi", "rel_npmi")
+    return rounded(scores.with_relative_npmi(_score_rows(spark, folder)).select(*PAIR, "npmi", "rel_npmi"), "rel_npmi")
 
 
 def order_collocations(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def format_report(spark: SparkSession, folder: str) -> DataFrame:
 def score_npmi(spark: SparkSession, folder: str) -> DataFrame:
     """PMI and NPMI of every pair of the saved statistics."""
     stats = halves.merged_as_stats(halves.merge_half_stats(_halves(spark, folder)))
-    return scores.score_npmi(stats).select(*PAIR, "pmi", "npmi")
+    return rounded(scores.score_npmi(stats).select(*PAIR, "pmi", "npmi"), "pmi", "npmi")
 
 
 def score_saved_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +95,7 @@ def score_saved_statistics(spark: SparkSession, folder: str) -> DataFrame:
     scored = scores.score_npmi(stats)
     scores.sign_totals(scored).coalesce(1).write.mode("overwrite").parquet(f"{out}/signs")
     saved.write_scores(scored, f"{out}/scores")
-    return saved.read_scores(spark, f"{out}/scores")
+    return rounded(saved.read_scores(spark, f"{out}/scores"), "npmi")
 
 
 def select_saved_scores(spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI) -> DataFrame:
@@ -106,7 +107,7 @@ def select_saved_scores(spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min
     kept.write.mode("overwrite").parquet(f"{out}/collocations")
     kept = spark.read.parquet(f"{out}/collocations")
     report.write_report(kept, f"{out}/report")
-    return report.format_report(kept)
+    return rounded(report.format_report(kept), "rel_npmi")
 
 
 def npmi_quantiles_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +123,7 @@ def negative_sum_decades(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("npmi") >= 0).cast("bigint").alias("positive_pairs"),
     )
-    return per_decade.filter(F.col("npmi_sum").isNull() | (F.col("npmi_sum") <= 0))
+    return rounded(per_decade.filter(F.col("npmi_sum").isNull() | (F.col("npmi_sum") <= 0)), "npmi_sum")
 
 
 def threshold_sweep_counts(
@@ -160,7 +161,7 @@ def word_collocates(
     if word is None:
         word = most_common_first_word(rows)
     kept = pipeline.select_from_scores(rows, min_npmi, min_rel_npmi)
-    return profiles.word_collocates(kept, word or "")
+    return rounded(profiles.word_collocates(kept, word or ""), "rel_npmi")
 
 
 def saved_stats_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +201,7 @@ def collocations_in_decade_range(
     """
     path = _saved_scores(spark, folder, "scores")
     wanted = saved.read_scores(spark, path).filter(F.col("decade").between(int(from_decade), int(to_decade)))
-    return pipeline.select_from_scores(wanted, min_npmi, min_rel_npmi)
+    return rounded(pipeline.select_from_scores(wanted, min_npmi, min_rel_npmi), "rel_npmi")
 
 
 def threshold_change_pairs(
@@ -211,4 +212,4 @@ def threshold_change_pairs(
 ) -> DataFrame:
     """Saved pairs that one threshold pair keeps and the other drops, to explain a threshold change."""
     shares = scores.with_relative_npmi(_score_rows(spark, folder))
-    return profiles.threshold_change(shares, before, after)
+    return rounded(profiles.threshold_change(shares, before, after), "rel_npmi")
