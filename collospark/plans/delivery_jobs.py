@@ -40,7 +40,7 @@ def incremental_pair_counts_merge(spark: SparkSession, folder: str) -> DataFrame
     """Add the delivery's pair counts to those saved from the corpus; saved as a new table version."""
     words = stop_words(spark, folder)
     run = pipeline.ExtractionRun(spark, runtime.new_work_dir(spark, "count"))
-    pipeline.count_step(run, corpus_records(spark, folder), words)
+    pipeline.save_tally(run, corpus_records(spark, folder), words)
     delivered = pairs_of(pipeline.tally_corpus(delivery_records(spark, folder), words))
     merged = pipeline.merge_pair_counts(pairs_of(run.tally()), delivered)
     path = f"{runtime.new_work_dir(spark, 'merged')}/pair_counts"
@@ -54,7 +54,7 @@ def incremental_collocations_refresh(
     """Merge the delivery into a finished corpus run, then rescore and reselect every decade."""
     words = stop_words(spark, folder)
     run = pipeline.ExtractionRun(spark, runtime.new_work_dir(spark, "count"))
-    pipeline.count_step(run, corpus_records(spark, folder), words)
+    pipeline.save_tally(run, corpus_records(spark, folder), words)
     fresh = pipeline.refresh_with_delivery(
         run, delivery_records(spark, folder), runtime.new_work_dir(spark, "refresh"), min_npmi, min_rel_npmi,
         stop_words=words,

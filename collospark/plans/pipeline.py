@@ -167,6 +167,13 @@ def count_step(
     save_counts(run, tally_corpus(records, stop_words, token_pattern))
 
 
+def save_tally(
+    run: ExtractionRun, records: DataFrame, stop_words=HEBREW_STOP_WORDS, token_pattern: str = HEBREW_WORD
+) -> None:
+    """Save only the pair counts (with the rejected-line row) of typed records, the input of later merges."""
+    tally_corpus(records, stop_words, token_pattern).write.mode("overwrite").parquet(run.tally_path)
+
+
 def save_counts(run: ExtractionRun, tally: DataFrame) -> None:
     """Save a tally, its line totals, the pair statistics and their score-sign totals.
 
