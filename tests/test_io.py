@@ -129,3 +129,15 @@ def test_report_layouts_keep_the_order(spark, scratch, limit, layout):
     assert [t.split("\t")[4] for t in text] == [f"{w1} {w2}" for _, w1, w2, _ in expected]
     if layout == "single":
         assert len(files) == 1
+
+
+def test_partitioned_scores_write_few_files(spark, scratch):
+    """Scores spread over many tasks and decades are written as about one file per range, not per task and decade."""
+    rows = [(1900 + 10 * (i % 5), f"w{i}", "x", (i % 11) / 11.0) for i in range(2000)]
+    scores = spark.createDataFrame(rows, SCORES_SCHEMA).repartition(16)
+    saved.write_scores(scores, f"{scratch}/scores")
+    files = glob.glob(f"{scratch}/scores/decade=*/*.parquet")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= ranges + 5 < 16 * 5
+    back = saved.read_scores(spark, f"{scratch}/scores").count()
+    assert back == len(rows)
