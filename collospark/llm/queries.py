@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.llm.exact_dedup import exact_duplicates
 from collospark.llm.mixture import plan_mixture
+from collospark.llm.pieces import decode_documents, encode_documents
+from collospark.llm.simhash import near_duplicates
 from collospark.plans.tables import table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_model_path(tokenizers: str | None = None) -> str:
+    """The SentencePiece model in ``tokenizers``, by default the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays, with every text's digest."""
@@ -19,3 +30,17 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix reads, in the order of first reading."""
     plan = plan_mixture(table(spark, folder, "documents"))
     return plan.orderBy(F.element_at(F.when(F.size("positions") > 0, F.col("positions")), 1).asc_nulls_last(), "doc_id")
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every text, decode it again, and return digests of both to compare with another tokenizer build."""
+    model = piece_model_path(tokenizers)
+    decoded = decode_documents(encode_documents(table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=3, distance=2)
