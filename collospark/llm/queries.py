@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.llm.exact_dedup import exact_duplicates
+from collospark.llm.lines import remove_boilerplate
 from collospark.llm.mixture import plan_mixture
+from collospark.llm.passages import remove_repeated_passages
 from collospark.llm.pieces import decode_documents, encode_documents
 from collospark.llm.simhash import near_duplicates
 from collospark.plans.tables import table
@@ -44,3 +46,14 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates(table(spark, folder, "documents"), shingle=3, distance=2)
+
+
+def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many sources share, and how many it lost."""
+    return remove_boilerplate(table(spark, folder, "documents").select("doc_id", "source", "text"), count_as="n_removed")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeated passages cover, and a digest of the rest."""
+    rest = remove_repeated_passages(table(spark, folder, "documents"), window=35)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
