@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from collospark.llm.windows import slices
+
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 NEVER = np.int64(1) << 62
@@ -25,8 +27,8 @@ PAIR_BITS = 21
 NO_SYMBOL = (1 << PAIR_BITS) - 1
 
 # Distinct words whose ids a task remembers, and characters that it encodes at a time.
-REMEMBERED_WORDS = 400_000
-SLICE_CHARS = 4_000_000
+REMEMBERED_WORDS = 200_000
+SLICE_CHARS = 500_000
 
 
 class PieceModel:
@@ -228,15 +230,6 @@ def _characters(raw: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "�", raw.decode("utf-8", "surrogateescape"))
 
 
-def _slices(texts: list[str]) -> Iterator[slice]:
-    start, chars = 0, 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= SLICE_CHARS or i == len(texts) - 1:
-            yield slice(start, i + 1)
-            start, chars = i + 1, 0
-
-
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode every whole text: ``doc_id, n_tokens, ids``, exactly as the sentencepiece library does.
 
@@ -249,7 +242,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         encoder = Encoder(model)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            for part in _slices(texts):
+            for part in slices(texts, SLICE_CHARS):
                 ids = encoder.encode(texts[part])
                 named = batch["doc_id"].slice(part.start, part.stop - part.start)
                 columns = [named, pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())]
