@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.llm.exact_dedup import exact_duplicates
+from collospark.llm.licenses import find_licenses
 from collospark.llm.lines import remove_boilerplate
 from collospark.llm.mixture import plan_mixture
 from collospark.llm.passages import remove_repeated_passages
 from collospark.llm.pieces import decode_documents, encode_documents
+from collospark.llm.quality_model import fit_quality, quality_score
+from collospark.llm.quality_rules import apply_rules, fit_rules
+from collospark.llm.samples import held_out
 from collospark.llm.simhash import near_duplicates
+from collospark.llm.toxicity import fit_toxicity, toxicity_score
 from collospark.plans.tables import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -57,3 +62,30 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeated passages cover, and a digest of the rest."""
     rest = remove_repeated_passages(table(spark, folder, "documents"), window=35)
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, from a model that never saw the labels held out."""
+    docs, out = table(spark, folder, "documents"), held_out(3, 1)
+    model = fit_quality(docs, table(spark, folder, "labels"), keep=~out)
+    scored = docs.select("doc_id", out.alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics of every document and whether the base rules and the learned rules keep it."""
+    docs = table(spark, folder, "documents")
+    return apply_rules(docs, fit_rules(docs, table(spark, folder, "labels")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, from a model that never saw the labels held out."""
+    docs, out = table(spark, folder, "documents"), held_out(4, 2)
+    model = fit_toxicity(docs, table(spark, folder, "labels"), keep=~out)
+    scored = docs.select("doc_id", out.alias("held_out"), toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence texts found in every document, with their places."""
+    return find_licenses(table(spark, folder, "documents"))
