@@ -66,9 +66,14 @@ def decade_of(year: str | Column) -> Column:
     return y - y % 10
 
 
+def integer(text: Column, type_name: str) -> Column:
+    """Text as an integer type; null unless it is digits alone, with an optional sign, in the type's range."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(type_name))
+
+
 def strict_int(text: Column, type_name: str, what: str) -> Column:
     """Cast text to an integer type, failing the query on text that is not an integer."""
-    parsed = text.try_cast(type_name)
+    parsed = integer(text, type_name)
     return F.when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"malformed {what}: "), F.coalesce(text, F.lit("<missing>"))))
     )

@@ -38,7 +38,7 @@ def attach_totals(
     keys = list(keys)
     limit = runtime.broadcast_rows(spark) if broadcast_rows is None else broadcast_rows
     chunk = runtime.chunk_rows(spark) if chunk is None else chunk
-    small = totals_count <= limit if totals_count is not None else runtime.at_most(totals, limit)
+    small = (totals.count() if totals_count is None else totals_count) <= limit
     if small:
         return big.join(F.broadcast(totals.drop(rows_col)), keys)
 

@@ -18,7 +18,6 @@ from collospark import runtime
 from collospark.functions.text import HEBREW_WORD
 from collospark.operators import checks, counts, halves, ordering, profiles, records, scores
 from collospark.plans import pipeline
-from collospark.plans.presentation import rounded
 from collospark.plans.tables import corpus_lines, corpus_records, stop_words
 from collospark.sources import saved
 from collospark.sources.corpus import parse_records as parse_lines
@@ -35,6 +34,12 @@ def _tally(spark: SparkSession, folder: str) -> DataFrame:
     return runtime.cut_lineage(pipeline.tally_corpus(corpus_records(spark, folder), stop_words(spark, folder)))
 
 
+def _valid_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``decade, w1, w2, c12`` of every valid corpus line, for totals that need no pair counts."""
+    valid = records.valid_bigrams(corpus_records(spark, folder), stop_words(spark, folder))
+    return valid.withColumnRenamed("match_count", "c12")
+
+
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return counts.pairs_of(_tally(spark, folder)).select("decade", "w1", "w2", "c12")
 
@@ -88,20 +93,18 @@ def pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word in first position, over all decades."""
-    return counts.first_word_counts(_pairs(spark, folder)).select("w1", "c1")
+    return counts.first_word_counts(_valid_counts(spark, folder)).select("w1", "c1")
 
 
 def second_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word in second position, over all decades."""
-    return counts.second_word_counts(_pairs(spark, folder)).select("w2", "c2")
+    return counts.second_word_counts(_valid_counts(spark, folder)).select("w2", "c2")
 
 
 def corpus_total(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus total ``n`` (summed occurrences of valid records) and the number of valid lines."""
-    tally = counts.pairs_of(_tally(spark, folder))
-    return tally.agg(
-        F.coalesce(F.sum("c12"), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("valid_lines"),
+    return _valid_counts(spark, folder).agg(
+        F.coalesce(F.sum("c12"), F.lit(0)).cast("bigint").alias("n"), F.count(F.lit(1)).alias("valid_lines")
     )
 
 
@@ -120,10 +123,9 @@ def stats_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stats_columnar_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save pair statistics as Parquet, replacing an earlier save, and reload them."""
+    """Save pair statistics as Parquet and reload them."""
     path = f"{runtime.new_work_dir(spark, 'stats-parquet')}/statistics"
     stats = _stats(spark, folder)
-    saved.write_stats(stats.filter(F.col("c12") > 1), path)
     saved.write_stats(stats, path)
     return saved.read_stats(spark, path)
 
@@ -148,7 +150,7 @@ def extract_collocations_from_lines(
         min_rel_npmi,
         stop_words=stop_words(spark, folder),
     )
-    return rounded(run.kept(), "npmi", "rel_npmi")
+    return run.kept()
 
 
 def resume_after_counting(
@@ -159,7 +161,7 @@ def resume_after_counting(
     pipeline.count_step(first, corpus_records(spark, folder), stop_words(spark, folder))
     out = runtime.new_work_dir(spark, "resume")
     kept = pipeline.resume_after_counting(spark, first.stats_path, out, min_npmi, min_rel_npmi).kept()
-    return rounded(kept, "npmi", "rel_npmi")
+    return kept
 
 
 def rethreshold_saved_scores(
@@ -176,7 +178,7 @@ def rethreshold_saved_scores(
     kept = pipeline.rethreshold(
         spark, earlier.scores_path, runtime.new_work_dir(spark, "rethreshold"), min_npmi, min_rel_npmi
     )
-    return rounded(kept, "npmi", "rel_npmi")
+    return kept
 
 
 def audit_totals(spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI) -> DataFrame:
@@ -208,12 +210,13 @@ def sampled_kept_estimate(
     """Per decade, pairs a threshold pair keeps on a random sample of the corpus lines.
 
     ``sampled_kept`` is the count on the sample and ``estimated_kept`` its
-    linear scale-up to the full corpus, a rough upper guide: distinct pairs
-    grow more slowly than lines.
+    linear scale-up to the full corpus.  A sample has fewer pairs in a decade,
+    so each holds a larger share of the decade's score sum; the relative
+    threshold is raised to match.
     """
     sample = corpus_lines(spark, folder).sample(fraction=fraction, seed=seed)
     kept = pipeline.extract_collocations(
-        parse_lines(sample), min_npmi, min_rel_npmi, stop_words=stop_words(spark, folder)
+        parse_lines(sample), min_npmi, scores.check_threshold(min_rel_npmi, "min_rel_npmi") / fraction, stop_words=stop_words(spark, folder)
     )
     return kept.groupBy("decade").agg(F.count(F.lit(1)).alias("sampled_kept")).select(
         "decade",
@@ -240,7 +243,7 @@ def stop_word_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def decade_summary(spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI) -> DataFrame:
     """Per decade: distinct pairs, occurrences, score signs, kept pairs and the score sum."""
-    return rounded(profiles.decade_profile(_shares(spark, folder), min_npmi, min_rel_npmi), "npmi_sum")
+    return profiles.decade_profile(_shares(spark, folder), min_npmi, min_rel_npmi)
 
 
 def vocabulary_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +275,7 @@ def top_collocations_per_decade(
     order = [F.col("npmi").desc(), F.col("w1").asc(), F.col("w2").asc()]
     ranked = ordering.top_k_per_group(kept, ["decade"], order, k)
     out = ranked.select("decade", "w1", "w2", F.col("rank").cast("int").alias("rank"), "npmi", "rel_npmi")
-    return rounded(out, "npmi", "rel_npmi")
+    return out
 
 
 def counts_beyond_32bit(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,7 @@ PAIR_STATISTICS_SQL = SHARES + "\nSELECT decade, w1, w2, c12, c1, c2, n FROM sta
 STATS_HALVES_SQL = SHARES + r"""
 SELECT decade, w1, w2, c12, least(c1, c2) AS c_low, greatest(c1, c2) AS c_high, n FROM stats"""
 
-KEPT_SQL = SHARES + f"\nSELECT decade, w1, w2, round(npmi, 10) + 0.0 AS npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM shares WHERE {KEPT}"
+KEPT_SQL = SHARES + f"\nSELECT decade, w1, w2, npmi + 0.0 AS npmi, rel_npmi + 0.0 AS rel_npmi FROM shares WHERE {KEPT}"
 
 AUDIT_TOTALS_SQL = SHARES + f"""
 SELECT (SELECT count(*) FROM tagged WHERE reason IS NULL) AS counted,
@@ -126,7 +126,7 @@ GROUP BY s.word"""
 DECADE_SUMMARY_SQL = SHARES + f"""
 SELECT decade, count(*) AS pairs, CAST(sum(c12) AS BIGINT) AS occurrences,
        count(*) FILTER (WHERE positive) AS positive, count(*) FILTER (WHERE NOT positive) AS negative,
-       count(*) FILTER (WHERE {KEPT}) AS kept, round(sum(npmi), 10) + 0.0 AS npmi_sum
+       count(*) FILTER (WHERE {KEPT}) AS kept, sum(npmi) + 0.0 AS npmi_sum
 FROM shares GROUP BY decade"""
 
 VOCABULARY_POSITIONS_SQL = PAIRS + r"""
@@ -152,7 +152,7 @@ SELECT year,
 FROM tagged GROUP BY year"""
 
 TOP_COLLOCATIONS_SQL = SHARES + f"""
-SELECT decade, w1, w2, CAST(rank AS INTEGER) AS rank, round(npmi, 10) + 0.0 AS npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM (
+SELECT decade, w1, w2, CAST(rank AS INTEGER) AS rank, npmi + 0.0 AS npmi, rel_npmi + 0.0 AS rel_npmi FROM (
   SELECT *, row_number() OVER (PARTITION BY decade ORDER BY npmi DESC, w1, w2) AS rank
   FROM shares WHERE {KEPT}
 ) WHERE rank <= 10"""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from collospark import runtime
 from collospark.operators.counts import pairs_of
 from collospark.plans import pipeline
-from collospark.plans.presentation import rounded
 from collospark.plans.tables import corpus_records, delivery_records, stop_words
 
 MIN_NPMI = 0.5
@@ -33,7 +32,7 @@ def extract_collocations_from_records(
     kept = pipeline.extract_collocations(
         delivery_records(spark, folder), min_npmi, min_rel_npmi, stop_words=stop_words(spark, folder)
     )
-    return rounded(kept, "npmi", "rel_npmi")
+    return kept
 
 
 def incremental_pair_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,4 +58,4 @@ def incremental_collocations_refresh(
         run, delivery_records(spark, folder), runtime.new_work_dir(spark, "refresh"), min_npmi, min_rel_npmi,
         stop_words=words,
     )
-    return rounded(fresh.kept(), "npmi", "rel_npmi")
+    return fresh.kept()

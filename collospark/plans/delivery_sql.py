@@ -43,12 +43,12 @@ PAIR_STATISTICS_SQL = _pipeline(
 )
 
 EXTRACT_FROM_RECORDS_SQL = _pipeline(
-    DELIVERY, DELIVERY_MIN_NPMI, DELIVERY_MIN_REL_NPMI, "SELECT decade, w1, w2, round(npmi, 10) + 0.0 AS npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM shares WHERE kept"
+    DELIVERY, DELIVERY_MIN_NPMI, DELIVERY_MIN_REL_NPMI, "SELECT decade, w1, w2, npmi + 0.0 AS npmi, rel_npmi + 0.0 AS rel_npmi FROM shares WHERE kept"
 )
 
 INCREMENTAL_REFRESH_SQL = _pipeline(
     f"{CORPUS} UNION ALL {DELIVERY}", MIN_NPMI, MIN_REL_NPMI,
-    "SELECT decade, w1, w2, round(npmi, 10) + 0.0 AS npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM shares WHERE kept",
+    "SELECT decade, w1, w2, npmi + 0.0 AS npmi, rel_npmi + 0.0 AS rel_npmi FROM shares WHERE kept",
 )
 
 INCREMENTAL_MERGE_SQL = rf"""

@@ -44,13 +44,13 @@ WITH halves AS (
 
 KEPT = f"coalesce(npmi >= {MIN_NPMI!r} AND rel_npmi >= {MIN_REL_NPMI!r}, false)"
 
-SELECT_COLLOCATIONS_SQL = SCORE_SHARES + f"\nSELECT decade, w1, w2, npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM score_shares WHERE {KEPT}"
+SELECT_COLLOCATIONS_SQL = SCORE_SHARES + f"\nSELECT decade, w1, w2, npmi, rel_npmi + 0.0 AS rel_npmi FROM score_shares WHERE {KEPT}"
 
-DECADE_SCORE_SUMS_SQL = SCORE_SHARES + "\nSELECT decade, round(sum(npmi), 10) + 0.0 AS npmi_sum, count(*) AS pairs FROM score_rows GROUP BY decade"
+DECADE_SCORE_SUMS_SQL = SCORE_SHARES + "\nSELECT decade, sum(npmi) + 0.0 AS npmi_sum, count(*) AS pairs FROM score_rows GROUP BY decade"
 
 MERGE_HALF_STATS_SQL = HALVES + "\nSELECT decade, w1, w2, c12, c_low, c_high, n FROM merged"
 
-RELATIVE_NPMI_SQL = SCORE_SHARES + "\nSELECT decade, w1, w2, npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM score_shares"
+RELATIVE_NPMI_SQL = SCORE_SHARES + "\nSELECT decade, w1, w2, npmi, rel_npmi + 0.0 AS rel_npmi FROM score_shares"
 
 ORDER_COLLOCATIONS_SQL = SCORE_SHARES + r"""
 SELECT decade, w1, w2, npmi, row_number() OVER (ORDER BY decade, npmi DESC, w1, w2) AS pos
@@ -58,15 +58,15 @@ FROM score_rows WHERE npmi IS NOT NULL"""
 
 SCORES_ROUND_TRIP_SQL = SCORE_SHARES + "\nSELECT decade, w1, w2, npmi FROM score_rows"
 
-SCORE_NPMI_SQL = HALVES + "\nSELECT decade, w1, w2, round(pmi, 10) + 0.0 AS pmi, round(npmi, 10) + 0.0 AS npmi FROM scored"
+SCORE_NPMI_SQL = HALVES + "\nSELECT decade, w1, w2, pmi + 0.0 AS pmi, npmi + 0.0 AS npmi FROM scored"
 
-SCORE_SAVED_STATISTICS_SQL = HALVES + "\nSELECT decade, w1, w2, round(npmi, 10) + 0.0 AS npmi FROM scored"
+SCORE_SAVED_STATISTICS_SQL = HALVES + "\nSELECT decade, w1, w2, npmi + 0.0 AS npmi FROM scored"
 
 NPMI_QUANTILE_COUNTS_SQL = SCORE_SHARES + r"""
 SELECT decade, count(*) AS pairs FROM score_rows WHERE npmi IS NOT NULL GROUP BY decade"""
 
 NEGATIVE_SUM_DECADES_SQL = SCORE_SHARES + r"""
-SELECT decade, round(sum(npmi), 10) + 0.0 AS npmi_sum, count(*) AS pairs, count(*) FILTER (WHERE npmi >= 0) AS positive_pairs
+SELECT decade, sum(npmi) + 0.0 AS npmi_sum, count(*) AS pairs, count(*) FILTER (WHERE npmi >= 0) AS positive_pairs
 FROM score_rows GROUP BY decade HAVING sum(npmi) IS NULL OR sum(npmi) <= 0"""
 
 THRESHOLD_SWEEP_SQL = SCORE_SHARES + r""", grid AS (
@@ -91,7 +91,7 @@ FROM score_rows GROUP BY w1, w2"""
 WORD_COLLOCATES_SQL = SCORE_SHARES + f""", top_word AS (
   SELECT w1 AS word FROM score_rows GROUP BY w1 ORDER BY count(*) DESC, w1 LIMIT 1
 )
-SELECT decade, w1, w2, npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM score_shares
+SELECT decade, w1, w2, npmi, rel_npmi + 0.0 AS rel_npmi FROM score_shares
 WHERE {KEPT} AND (w1 = (SELECT word FROM top_word) OR w2 = (SELECT word FROM top_word))"""
 
 SAVED_STATS_VALIDATION_SQL = r"""
@@ -138,9 +138,9 @@ WHERE lines > 1 OR score IS NULL OR isnan(score) OR score < -1 - 1e-9 OR score >
    OR decade IS NULL OR decade % 10 <> 0"""
 
 COLLOCATIONS_IN_DECADE_RANGE_SQL = SCORE_SHARES + f"""
-SELECT decade, w1, w2, npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi FROM score_shares WHERE {KEPT} AND decade BETWEEN 1900 AND 1990"""
+SELECT decade, w1, w2, npmi, rel_npmi + 0.0 AS rel_npmi FROM score_shares WHERE {KEPT} AND decade BETWEEN 1900 AND 1990"""
 
 THRESHOLD_CHANGE_SQL = SCORE_SHARES + f"""
-SELECT decade, w1, w2, npmi, round(rel_npmi, 10) + 0.0 AS rel_npmi, kept_before, kept_after FROM (
+SELECT decade, w1, w2, npmi, rel_npmi + 0.0 AS rel_npmi, kept_before, kept_after FROM (
   SELECT *, {KEPT} AS kept_before, coalesce(npmi >= 0.4 AND rel_npmi >= 0.005, false) AS kept_after FROM score_shares
 ) WHERE kept_before <> kept_after"""

@@ -23,9 +23,6 @@ DEFAULT_BROADCAST_ROWS = 500_000
 # with more rows are split over several tasks.
 DEFAULT_CHUNK_ROWS = 1_000_000
 
-# Largest kept set that is written as one report file by one task.
-DEFAULT_SINGLE_FILE_ROWS = 5_000_000
-
 
 def setting(spark: SparkSession, name: str, default: int) -> int:
     """An integer option ``collospark.<name>`` from the session, or the default."""
@@ -41,10 +38,6 @@ def chunk_rows(spark: SparkSession) -> int:
     return setting(spark, "chunkRows", DEFAULT_CHUNK_ROWS)
 
 
-def single_file_rows(spark: SparkSession) -> int:
-    return setting(spark, "singleFileRows", DEFAULT_SINGLE_FILE_ROWS)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data: ``spark.checkpoint.dir``.
 
@@ -106,8 +99,3 @@ def one_row_table(spark: SparkSession, values: dict, path: str) -> None:
     schema = ", ".join(f"{name} bigint" for name in values)
     row = tuple(int(v) for v in values.values())
     spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; stops counting just past the limit."""
-    return df.limit(rows + 1).count() <= rows

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.functions.text import strict_int, tab_fields
+from collospark.functions.text import integer, strict_int, tab_fields
 
 LINE_COLUMNS = ["source_file", "line_key", "value"]
 LINE_SCHEMA = "source_file string, line_key bigint, value string"
@@ -52,11 +52,13 @@ def parse_records(lines: DataFrame, value_col: str = "value", keep_value: bool =
     line is kept too when ``keep_value`` is set.
     """
     fields = tab_fields(value_col)
-    return lines.select(
+    # The check is a filter, so it runs even where no later step reads the year or the count.
+    year, count = strict_int(F.get(fields, 1), "int", "year"), strict_int(F.get(fields, 2), "bigint", "match_count")
+    return lines.filter(year.isNotNull() & count.isNotNull()).select(
         *[c for c in lines.columns if keep_value or c != value_col],
         F.get(fields, 0).alias("ngram"),
-        strict_int(F.get(fields, 1), "int", "year").alias("year"),
-        strict_int(F.get(fields, 2), "bigint", "match_count").alias("match_count"),
+        integer(F.get(fields, 1), "int").alias("year"),
+        integer(F.get(fields, 2), "bigint").alias("match_count"),
     )
 
 

@@ -6,7 +6,7 @@ lines follow the report order (decade, score descending, w1, w2).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from collospark import runtime
 from collospark.functions.scoring import report_line
@@ -18,25 +18,32 @@ def format_report(scores: DataFrame) -> DataFrame:
     return scores.withColumn("line", report_line())
 
 
-def write_report(scores: DataFrame, path: str, single_file_rows: int | None = None, rows: int | None = None) -> str:
-    """Write the report lines of ``scores`` in report order; returns the layout used.
+def write_report(scores: DataFrame, path: str) -> str:
+    """Write the report lines of ``scores`` in report order as one text file under ``path``; returns its path.
 
-    When the pairs number at most ``single_file_rows`` (after counting them),
-    one task writes them as one ordered file (``"single"``).  A larger report
-    is written by many tasks as range-ordered part files (``"parts"``): read
-    in file-name order they form the same single ordered text.  Pass
-    ``rows`` when the number of pairs is already known.
+    Tasks sort and write ordered parts into the shared work folder.  The parts are then copied one after another
+    into the report file, byte by byte, so no task ever sorts the whole report.
     """
-    limit = runtime.single_file_rows(scores.sparkSession) if single_file_rows is None else single_file_rows
-    lines = format_report(scores)
-    if (rows <= limit) if rows is not None else runtime.at_most(lines, limit):
-        (
-            lines.repartition(1)
-            .sortWithinPartitions(*report_order())
-            .select("line")
-            .write.mode("overwrite")
-            .text(path)
-        )
-        return "single"
-    lines.orderBy(*report_order()).select("line").write.mode("overwrite").text(path)
-    return "parts"
+    spark = scores.sparkSession
+    parts = runtime.new_work_dir(spark, "report")
+    format_report(scores).orderBy(*report_order()).select("line").write.text(parts)
+    report = f"{path.rstrip('/')}/part-00000.txt"
+    _join_files(spark, parts, report)
+    return report
+
+
+def _join_files(spark: SparkSession, folder: str, target: str) -> None:
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    source, out = jvm.org.apache.hadoop.fs.Path(folder), jvm.org.apache.hadoop.fs.Path(target)
+    files = source.getFileSystem(conf)
+    written = out.getFileSystem(conf).create(out, True)
+    try:
+        for part in sorted(s.getPath().toString() for s in files.listStatus(source)):
+            if "/part-" in part:
+                read = files.open(jvm.org.apache.hadoop.fs.Path(part))
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(read, written, conf, False)
+                finally:
+                    read.close()
+    finally:
+        written.close()

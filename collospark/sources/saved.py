@@ -91,15 +91,15 @@ def score_text(scores: DataFrame) -> DataFrame:
 def write_scores(scores: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save unrounded scores, replacing an earlier save; Parquet is partitioned by decade.
 
-    Rows are first range-partitioned on ``(decade, w1)``, so each task writes
+    Rows are first range-partitioned on ``(decade, w1, w2)``, so each task writes
     a contiguous slice of one or two decades (about one file per task rather
-    than one per task and decade), while a decade holding a large share of
-    the pairs still spreads over many tasks.
+    than one per task and decade), while a decade or a first word with a large
+    share of the pairs still spreads over many tasks.
     """
     if fmt == "parquet":
         (
             scores.select("decade", "w1", "w2", "npmi")
-            .repartitionByRange("decade", "w1")
+            .repartitionByRange("decade", "w1", "w2")
             .write.mode("overwrite")
             .partitionBy("decade")
             .parquet(path)

@@ -78,6 +78,8 @@ def _add_batch_counts(batch: DataFrame, batch_id: int, out_dir: str, stop_words,
     spark = batch.sparkSession
     counts = pair_counts(_valid(batch, stop_words, token_pattern))
     previous = _committed(spark, out_dir, batch_id)
+    if previous is None and batch_id > 0:
+        raise RuntimeError(f"{out_dir}: no saved counts of the batches before {batch_id}; they must not be lost")
     if previous is not None:
         counts = (
             _snapshot(spark, out_dir, previous)
@@ -135,17 +137,19 @@ def start_audit_counts(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/audit")
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/audit/batch={batch_id}")
+        _commit(batch.sparkSession, f"{out_dir}/audit", batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(each_batch)
     return _start(writer, checkpoint, available_now)
 
 
 def current_audit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out_dir}/audit")
-    except AnalysisException:
+    """The totals after the last complete batch (zeros before the first)."""
+    latest = _committed(spark, f"{out_dir}/audit", 2**62)
+    if latest is None:
         return spark.createDataFrame([(0, 0, 0)], AUDIT_SCHEMA)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out_dir}/audit/batch={latest}")
 
 
 def start_collocations(

@@ -88,6 +88,28 @@ def test_sample_of_everything_equals_the_full_run(spark, sf001):
     assert dict(got.estimated_kept) == dict(kept)
 
 
+def test_sampled_estimate_is_near_the_exact_number(spark, sf001):
+    folder = sf001.replace("sf0.01", "sf0.1")
+    exact = J.extract_collocations_from_lines(spark, folder).count()
+    estimate = J.sampled_kept_estimate(spark, folder, fraction=0.2).agg({"estimated_kept": "sum"}).first()[0]
+    assert exact / 1.5 < estimate < exact * 1.5
+
+
+# Lines corrupted on purpose for the test.
+MALFORMED = ["{0} {0}\t1990", "{0} {0}\tyear\t5", "{0} {0}\t1990\tmany", "x\t 1990 \t5"]
+READERS = [J.rejected_records_by_reason, J.file_level_audit, J.approx_vocabulary_by_decade, J.stop_word_hit_counts, J.corpus_total]
+
+
+@pytest.mark.parametrize("bad", MALFORMED)
+def test_malformed_lines_fail_every_job(spark, sf0001, scratch, bad):
+    lines = spark.createDataFrame([("f", 1, bad.format("\u05d0\u05d1"))], "source_file string, line_key bigint, value string")
+    lines.write.parquet(f"{scratch}/ngram_lines.parquet")
+    spark.read.parquet(f"{sf0001}/stop_words.parquet").write.parquet(f"{scratch}/stop_words.parquet")
+    for job in READERS:
+        with pytest.raises(Exception, match="malformed"):
+            job(spark, scratch).collect()
+
+
 ODD_CASES = [
     (J.extract_collocations_from_lines, Q.KEPT_SQL),
     (J.audit_totals, Q.AUDIT_TOTALS_SQL),

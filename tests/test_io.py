@@ -118,17 +118,25 @@ def test_nan_score_reads_as_null(spark):
     assert df.first().npmi is None
 
 
-@pytest.mark.parametrize("limit,layout", [(100, "single"), (1, "parts")])
-def test_report_layouts_keep_the_order(spark, scratch, limit, layout):
+def test_report_is_one_ordered_file(spark, scratch):
     rows = [(1990 + 10 * (i % 3), f"w{i:03d}", "x", (i % 7) / 7.0) for i in range(60)]
-    scores = spark.createDataFrame(rows, SCORES_SCHEMA)
-    assert write_report(scores, f"{scratch}/r", single_file_rows=limit) == layout
-    files = sorted(glob.glob(f"{scratch}/r/part-*"))
-    text = [line for p in files for line in open(p, encoding="utf-8").read().splitlines()]
+    scores = spark.createDataFrame(rows, SCORES_SCHEMA).repartition(5)
+    path = write_report(scores, f"{scratch}/r")
+    assert glob.glob(f"{scratch}/r/*") == [path]
+    text = open(path, encoding="utf-8").read().splitlines()
     expected = sorted(rows, key=lambda r: (r[0], -r[3], r[1], r[2]))
     assert [t.split("\t")[4] for t in text] == [f"{w1} {w2}" for _, w1, w2, _ in expected]
-    if layout == "single":
-        assert len(files) == 1
+    assert write_report(scores.limit(0), f"{scratch}/r") == path and open(path).read() == ""
+
+
+def test_scores_of_one_first_word_spread_over_files(spark, scratch):
+    scores = spark.range(20_000).selectExpr("1990 decade", "'hot' w1", "cast(id as string) w2", "0.5D npmi")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        saved.write_scores(scores, f"{scratch}/s")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{scratch}/s/decade=1990/part-*")) > 1
 
 
 def test_partitioned_scores_write_few_files(spark, scratch):
