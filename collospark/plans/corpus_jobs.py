@@ -302,3 +302,13 @@ def perfect_score_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_growth_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Per decade, valid first words, second words and pairs not seen in any earlier decade."""
     return profiles.vocabulary_growth(_pairs(spark, folder))
+
+
+def pair_first_kept_decade(
+    spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI
+) -> DataFrame:
+    """For each pair kept in any decade, the first decade that keeps it and how many do."""
+    kept = scores.select_collocations(_shares(spark, folder), min_npmi, min_rel_npmi)
+    return kept.groupBy("w1", "w2").agg(
+        F.min("decade").cast("int").alias("first_kept_decade"), F.count(F.lit(1)).alias("kept_decades")
+    )

@@ -184,3 +184,8 @@ SELECT d.decade, coalesce(f.k, 0) AS new_first_words, coalesce(s.k, 0) AS new_se
 FROM (SELECT DISTINCT decade FROM pairs) d
 LEFT JOIN firsts f ON f.decade = d.decade LEFT JOIN seconds s ON s.decade = d.decade
 LEFT JOIN both_words b ON b.decade = d.decade"""
+
+FIRST_KEPT_DECADE_SQL = f"""
+SELECT w1, w2, min(decade) AS first_kept_decade, count(*) AS kept_decades
+FROM ({KEPT_SQL}) AS kept GROUP BY w1, w2
+"""

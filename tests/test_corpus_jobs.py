@@ -36,6 +36,7 @@ CASES = [
     (J.decade_summary, Q.DECADE_SUMMARY_SQL, ["decade"]),
     (J.vocabulary_positions, Q.VOCABULARY_POSITIONS_SQL, ["word"]),
     (J.duplicate_line_report, Q.DUPLICATE_LINES_SQL, ["value"]),
+    (J.pair_first_kept_decade, Q.FIRST_KEPT_DECADE_SQL, ["w1", "w2"]),
     (J.split_year_counts, Q.SPLIT_YEAR_COUNTS_SQL, ["ngram", "year"]),
     (J.yearly_valid_totals, Q.YEARLY_VALID_TOTALS_SQL, ["year"]),
     (J.counts_beyond_32bit, Q.COUNTS_BEYOND_32BIT_SQL, None),
