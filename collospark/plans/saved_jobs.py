@@ -212,3 +212,22 @@ def threshold_change_pairs(
     """Saved pairs that one threshold pair keeps and the other drops, to explain a threshold change."""
     shares = scores.with_relative_npmi(_score_rows(spark, folder))
     return profiles.threshold_change(shares, before, after)
+
+
+def decade_range_report(
+    spark: SparkSession,
+    folder: str,
+    from_decade: int = 1900,
+    to_decade: int = 1990,
+    min_npmi=MIN_NPMI,
+    min_rel_npmi=MIN_REL_NPMI,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """The ranked report of some decades: its lines with their numbers, also written as one text file.
+
+    The file goes under ``report_dir``, by default a new folder in the shared work folder.
+    """
+    kept = collocations_in_decade_range(spark, folder, from_decade, to_decade, min_npmi, min_rel_npmi)
+    kept = runtime.cut_lineage(kept)
+    report.write_report(kept, report_dir or runtime.new_work_dir(spark, "range-report"))
+    return report.format_report(ordering.with_position(kept)).select("decade", "w1", "w2", "pos", "line")

@@ -77,3 +77,13 @@ def test_select_saved_scores_lines(spark, sf001):
     expected = run_sql(sf001, Q.SELECT_COLLOCATIONS_SQL)
     assert_same_rows(got.drop(columns=["line"]), expected, PAIR)
     assert all(line.endswith("\t") and "\t\tnmpi = " in line for line in got.line)
+
+
+def test_decade_range_report(spark, sf001, scratch):
+    rows = J.decade_range_report(spark, sf001, 1900, 1950, report_dir=f"{scratch}/r").orderBy("pos").collect()
+    whole = J.format_report(spark, sf001).filter("decade between 1900 and 1950")
+    kept = J.select_collocations(spark, sf001).select(*PAIR)
+    assert [r.pos for r in rows] == list(range(1, len(rows) + 1)) and rows
+    with open(f"{scratch}/r/part-00000.txt", encoding="utf-8") as lines:
+        assert lines.read().splitlines() == [r.line for r in rows]
+    assert sorted(r.line for r in whole.join(kept, PAIR).collect()) == sorted(r.line for r in rows)
