@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from collospark.llm.windows import _mixed, sliding, slices, window_hashes, word_codes
+from collospark.llm.windows import scrambled, sliding, slices, window_hashes, word_codes
 
 BANDS = 9
 SHINGLE = 5
@@ -52,11 +52,11 @@ class _Template:
         self.name, self.n_words, self.shingle = name, len(codes), min(SHINGLE, len(codes))
         hashes = window_hashes(codes, self.shingle)
         self.shingles, self.span = np.unique(hashes), len(hashes)
-        self.least = [_mixed(hashes ^ seed).min() for seed in _seeds()]
+        self.least = [scrambled(hashes ^ seed).min() for seed in _seeds()]
 
 
 def _seeds() -> np.ndarray:
-    return _mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
+    return scrambled(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 
 def _scan(texts: list[bytes], templates: list[_Template], containment: float) -> list[list[dict]]:
@@ -73,7 +73,7 @@ def _scan(texts: list[bytes], templates: list[_Template], containment: float) ->
         own = [t for t in templates if t.shingle == size]
         near: dict[str, list[np.ndarray]] = {t.name: [np.zeros(0, np.int64)] for t in own}
         for band, seed in enumerate(_seeds()):
-            mixed = _mixed(hashes ^ seed)
+            mixed = scrambled(hashes ^ seed)
             for t in own:
                 padded = np.append(mixed, np.full(t.span - 1, ~np.uint64(0)))
                 near[t.name].append(np.flatnonzero(sliding(padded, t.span, np.minimum) == t.least[band]))

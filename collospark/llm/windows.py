@@ -15,7 +15,7 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
@@ -30,7 +30,7 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     back = np.full(len(codes), pow(BASE, -1, 1 << 64), np.uint64)
     back[0] = 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * np.cumprod(steps, dtype=np.uint64), dtype=np.uint64)])
-    return _mixed((sums[size:] - sums[:-size]) * np.cumprod(back, dtype=np.uint64)[: len(codes) - size + 1])
+    return scrambled((sums[size:] - sums[:-size]) * np.cumprod(back, dtype=np.uint64)[: len(codes) - size + 1])
 
 
 def sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
