@@ -5,7 +5,9 @@ Steps:
 * ``count LINES OUT``: count the corpus and save pair counts and statistics.
 * ``score OUT``: score the saved statistics.
 * ``select OUT MIN_NPMI MIN_REL_NPMI``: select, report and save kept pairs.
-* ``extract LINES OUT MIN_NPMI MIN_REL_NPMI``: all of the above, plus the audit.
+* ``audit OUT``: put the audit totals together from what the steps before saved.
+* ``extract LINES OUT MIN_NPMI MIN_REL_NPMI``: all of the above.
+* ``import LINES OUT``: save the corpus once as typed records, which suits SequenceFiles.
 
 ``LINES`` is a corpus of lines ``ngram<TAB>year<TAB>match_count`` in the
 format given by ``--format`` (``parquet``, ``text`` or ``sequence``).  Stop
@@ -23,7 +25,7 @@ from pyspark.sql import SparkSession
 from collospark.functions.text import HEBREW_STOP_WORDS, HEBREW_WORD
 from collospark.operators.scores import check_threshold
 from collospark.plans import pipeline
-from collospark.sources.corpus import parse_records, read_ngram_lines
+from collospark.sources.corpus import import_corpus, parse_records, read_ngram_lines
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,8 +38,11 @@ def _parser() -> argparse.ArgumentParser:
     c = sub.add_parser("count")
     c.add_argument("lines")
     c.add_argument("out")
-    s = sub.add_parser("score")
-    s.add_argument("out")
+    i = sub.add_parser("import")
+    i.add_argument("lines")
+    i.add_argument("out")
+    for name in ("score", "audit"):
+        sub.add_parser(name).add_argument("out")
     for name in ("select", "extract"):
         q = sub.add_parser(name)
         if name == "extract":
@@ -56,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"collospark-{args.step}").getOrCreate()
     stop_words = spark.read.parquet(args.stop_words) if args.stop_words else HEBREW_STOP_WORDS
     run = pipeline.ExtractionRun(spark, args.out, args.stats_format)
+    if args.step == "import":
+        import_corpus(spark, args.lines, args.out, args.format)
     if args.step in ("count", "extract"):
         records = parse_records(read_ngram_lines(spark, args.lines, args.format))
         pipeline.count_step(run, records, stop_words, args.token_pattern)
@@ -63,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.score_step(run)
     if args.step in ("select", "extract"):
         pipeline.select_step(run, args.min_npmi, args.min_rel_npmi)
-    if args.step == "extract":
+    if args.step in ("audit", "extract"):
         pipeline.audit_step(run)
         run.audit().show(truncate=False)
     return 0

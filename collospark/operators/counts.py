@@ -116,13 +116,14 @@ def pair_statistics(pairs: DataFrame) -> DataFrame:
     one scan of the pairs, are saved once and counted while written, then
     broadcast or joined with hot words split over several tasks (see
     ``attach_totals``).  ``n`` is a scalar subquery over the first-word
-    totals, which sum to it and are far fewer than the pairs.
+    totals, which sum to it and are far fewer than the pairs.  Pairs counted
+    over all decades together need no ``decade``.
     """
     firsts, first_count, seconds, second_count = _save_marginals(pairs)
     total = firsts.agg(F.coalesce(F.sum("c1"), F.lit(0)).cast("bigint").alias("n")).scalar()
     stats = attach_totals(pairs, firsts, ["w1"], totals_count=first_count)
     stats = attach_totals(stats, seconds, ["w2"], totals_count=second_count)
-    return stats.select(*PAIR_KEY, "c12", "c1", "c2", total.alias("n"))
+    return stats.select(*[c for c in PAIR_KEY if c in pairs.columns], "c12", "c1", "c2", total.alias("n"))
 
 
 def vocabulary_positions(pairs: DataFrame) -> DataFrame:

@@ -67,16 +67,6 @@ def non_negative_score():
     return npmi("c12", "c1", "c2", "n").isNotNull() & is_non_negative("c12", "c1", "c2", "n")
 
 
-def sign_metrics() -> dict:
-    """Aggregate columns counting pairs, non-negative and negative (or undefined) scores."""
-    positive = non_negative_score()
-    return {
-        "pairs": F.count(F.lit(1)),
-        "positive": F.count_if(positive),
-        "negative": F.count_if(~positive),
-    }
-
-
 def sign_totals(scores: DataFrame) -> DataFrame:
     """One row: ``positive`` (non-null score, ``c12 * n >= c1 * c2`` exactly) and ``negative`` (the rest)."""
     positive = F.col("npmi").isNotNull() & is_non_negative("c12", "c1", "c2", "n")
@@ -93,3 +83,29 @@ def keep_totals(shares: DataFrame, min_npmi, min_rel_npmi) -> DataFrame:
         F.count_if(~keep).cast("bigint").alias("filtered"),
         F.count_if(keep).cast("bigint").alias("not_filtered"),
     )
+
+
+def selection_changes(before: DataFrame, after: DataFrame, min_npmi, min_rel_npmi) -> DataFrame:
+    """Pairs that the thresholds keep in exactly one of two runs, with their score and share in both.
+
+    Both inputs hold ``decade, w1, w2, npmi, rel_npmi`` of every pair.
+    ``change`` is ``gained`` or ``lost``; a run without the pair gives nulls.
+    One grouping of both runs' rows replaces an outer join.
+    """
+    keep = keep_condition(min_npmi, min_rel_npmi)
+    key, values = ["decade", "w1", "w2"], ["npmi", "rel_npmi"]
+    runs = [
+        run.select(*key, *values, keep.alias("_kept"), F.lit(name).alias("_run"))
+        for name, run in (("before", before), ("after", after))
+    ]
+
+    def of(name: str, column: str):
+        return F.max(F.when(F.col("_run") == name, F.col(column)))
+
+    both = runs[0].unionByName(runs[1]).groupBy(*key).agg(
+        *[F.coalesce(of(name, "_kept"), F.lit(False)).alias(f"_{name}") for name in ("before", "after")],
+        *[of(name, v).alias(f"{v}_{name}") for name in ("before", "after") for v in values],
+    )
+    change = F.when(F.col("_after"), F.lit("gained")).otherwise(F.lit("lost")).alias("change")
+    changed = both.filter(F.col("_before") != F.col("_after"))
+    return changed.select(*key, change, "npmi_before", "rel_npmi_before", "npmi_after", "rel_npmi_after")

@@ -312,3 +312,26 @@ def pair_first_kept_decade(
     return kept.groupBy("w1", "w2").agg(
         F.min("decade").cast("int").alias("first_kept_decade"), F.count(F.lit(1)).alias("kept_decades")
     )
+
+
+def audit_of_separate_steps(
+    spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI
+) -> DataFrame:
+    """The audit of counting, scoring and selection run as separate steps, put together from what each saved."""
+    run = pipeline.ExtractionRun(spark, runtime.new_work_dir(spark, "steps"))
+    pipeline.count_step(run, corpus_records(spark, folder), stop_words(spark, folder))
+    pipeline.score_step(run)
+    pipeline.select_step(run, min_npmi, min_rel_npmi)
+    pipeline.audit_step(run)
+    return run.audit()
+
+
+def pair_frequency_curves(spark: SparkSession, folder: str, span: int = 3) -> DataFrame:
+    """Each valid pair's share of the corpus year by year, raw and smoothed."""
+    return profiles.frequency_curves(records.valid_bigrams(corpus_records(spark, folder), stop_words(spark, folder)), span)
+
+
+def significant_pairs(spark: SparkSession, folder: str, min_g2: float = 10.83) -> DataFrame:
+    """Pairs that occur together significantly more often than chance over the whole corpus."""
+    pairs = _valid_counts(spark, folder).groupBy("w1", "w2").agg(F.sum("c12").alias("c12"))
+    return profiles.significant_pairs(counts.pair_statistics(runtime.cut_lineage(pairs)), min_g2)

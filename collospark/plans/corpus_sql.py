@@ -189,3 +189,31 @@ FIRST_KEPT_DECADE_SQL = f"""
 SELECT w1, w2, min(decade) AS first_kept_decade, count(*) AS kept_decades
 FROM ({KEPT_SQL}) AS kept GROUP BY w1, w2
 """
+
+FREQUENCY_CURVES_SQL = TAGGED + r""", counts AS (
+  SELECT g[1] AS w1, g[2] AS w2, year, CAST(sum(match_count) AS BIGINT) AS occurrences
+  FROM tagged WHERE reason IS NULL GROUP BY ALL
+), years AS (
+  SELECT year, sum(occurrences) AS total FROM counts GROUP BY year
+), shares AS (
+  SELECT w1, w2, year, occurrences, occurrences / nullif(total, 0) AS share FROM counts JOIN years USING (year)
+)
+SELECT s.w1, s.w2, s.year, s.occurrences, s.share,
+       (SELECT coalesce(sum(o.share), 0) FROM shares o
+        WHERE o.w1 = s.w1 AND o.w2 = s.w2 AND o.year BETWEEN s.year - 3 AND s.year + 3)
+       / nullif((SELECT count(*) FROM years y WHERE y.total > 0 AND y.year BETWEEN s.year - 3 AND s.year + 3), 0)
+       AS smoothed_share
+FROM shares s"""
+
+SIGNIFICANT_PAIRS_SQL = PAIRS + r""", k AS (
+  SELECT w1, w2, sum(c12)::DOUBLE AS k, sum(c12)::BIGINT AS occurrences FROM pairs GROUP BY w1, w2
+), t AS (
+  SELECT *, sum(k) OVER (PARTITION BY w1) AS c1, sum(k) OVER (PARTITION BY w2) AS c2, sum(k) OVER () AS n FROM k
+), cells AS (
+  SELECT w1, w2, occurrences, k, c1, c2, n,
+         unnest([k, c1 - k, c2 - k, n - c1 - c2 + k]) AS o,
+         unnest([c1 * c2 / n, c1 * (n - c2) / n, (n - c1) * c2 / n, (n - c1) * (n - c2) / n]) AS e
+  FROM t WHERE k::HUGEINT * n::HUGEINT > c1::HUGEINT * c2::HUGEINT
+)
+SELECT w1, w2, occurrences, c1 * c2 / n AS expected, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS g2
+FROM cells GROUP BY ALL HAVING g2 >= 10.83"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from collospark import runtime
 from collospark.operators.counts import pairs_of
+from collospark.operators.scores import selection_changes, with_relative_npmi
 from collospark.plans import pipeline
 from collospark.plans.tables import corpus_records, delivery_records, stop_words
 
@@ -36,15 +37,14 @@ def extract_collocations_from_records(
 
 
 def incremental_pair_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the delivery's pair counts to those saved from the corpus; saved as a new table version."""
+    """Add the delivery's pair counts to those saved from the corpus, ready for the next delivery."""
     words = stop_words(spark, folder)
     run = pipeline.ExtractionRun(spark, runtime.new_work_dir(spark, "count"))
     pipeline.save_tally(run, corpus_records(spark, folder), words)
-    delivered = pairs_of(pipeline.tally_corpus(delivery_records(spark, folder), words))
-    merged = pipeline.merge_pair_counts(pairs_of(run.tally()), delivered)
-    path = f"{runtime.new_work_dir(spark, 'merged')}/pair_counts"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merged = pipeline.merge_delivery(
+        run, delivery_records(spark, folder), runtime.new_work_dir(spark, "merged"), stop_words=words
+    )
+    return pairs_of(spark.read.parquet(merged.tally_path)).select("decade", "w1", "w2", "c12", "c12_delivery")
 
 
 def incremental_collocations_refresh(
@@ -59,3 +59,18 @@ def incremental_collocations_refresh(
         stop_words=words,
     )
     return fresh.kept()
+
+
+def delivery_effect_on_collocations(
+    spark: SparkSession, folder: str, min_npmi=MIN_NPMI, min_rel_npmi=MIN_REL_NPMI
+) -> DataFrame:
+    """Collocations that the delivery adds to or removes from the corpus report, with their scores before and after."""
+    words = stop_words(spark, folder)
+    before = pipeline.ExtractionRun(spark, runtime.new_work_dir(spark, "before"))
+    after = pipeline.ExtractionRun(spark, runtime.new_work_dir(spark, "after"))
+    pipeline.count_step(before, corpus_records(spark, folder), words)
+    pipeline.save_counts(after, pipeline.merged_tally(before, delivery_records(spark, folder), words))
+    for run in (before, after):
+        pipeline.score_step(run)
+    shares = [with_relative_npmi(run.scores()) for run in (before, after)]
+    return selection_changes(*shares, min_npmi, min_rel_npmi)

@@ -65,3 +65,12 @@ WITH src AS (
 SELECT decade, w1, w2, CAST(sum(match_count) AS BIGINT) AS c12,
        CAST(coalesce(sum(match_count) FILTER (WHERE part = 1), 0) AS BIGINT) AS c12_delivery
 FROM valid GROUP BY decade, w1, w2"""
+
+
+_BEFORE = _pipeline(CORPUS, MIN_NPMI, MIN_REL_NPMI, "SELECT * FROM shares")
+_AFTER = _pipeline(f"{CORPUS} UNION ALL {DELIVERY}", MIN_NPMI, MIN_REL_NPMI, "SELECT * FROM shares")
+DELIVERY_EFFECT_SQL = f"""
+SELECT decade, w1, w2, CASE WHEN coalesce(a.kept, false) THEN 'gained' ELSE 'lost' END AS change,
+       b.npmi AS npmi_before, b.rel_npmi AS rel_npmi_before, a.npmi AS npmi_after, a.rel_npmi AS rel_npmi_after
+FROM ({_BEFORE}) b FULL JOIN ({_AFTER}) a USING (decade, w1, w2)
+WHERE coalesce(a.kept, false) <> coalesce(b.kept, false)"""

@@ -33,9 +33,9 @@ from collospark.operators.records import tag_records, with_decade
 from collospark.operators.scores import (
     check_threshold,
     keep_totals,
+    non_negative_score,
     score_npmi,
     select_collocations,
-    sign_metrics,
     sign_totals,
     with_relative_npmi,
 )
@@ -90,7 +90,14 @@ def extract_collocations(
     """
     check_threshold(min_npmi, "min_npmi")
     check_threshold(min_rel_npmi, "min_rel_npmi")
-    stats = count_statistics(records, stop_words, token_pattern)
+    return collocations_of_pairs(valid_pair_counts(records, stop_words, token_pattern), min_npmi, min_rel_npmi)
+
+
+def collocations_of_pairs(pairs: DataFrame, min_npmi, min_rel_npmi) -> DataFrame:
+    """Kept pairs of pair counts ``decade, w1, w2, c12``, however these were counted."""
+    check_threshold(min_npmi, "min_npmi")
+    check_threshold(min_rel_npmi, "min_rel_npmi")
+    stats = pair_statistics(runtime.cut_lineage(pairs))
     scores = runtime.cut_lineage(score_npmi(stats).select("decade", "w1", "w2", "npmi"))
     return select_from_scores(scores, min_npmi, min_rel_npmi)
 
@@ -175,11 +182,10 @@ def save_tally(
 
 
 def save_counts(run: ExtractionRun, tally: DataFrame) -> None:
-    """Save a tally, its line totals, the pair statistics and their score-sign totals.
+    """Save a tally, its line totals and the pair statistics.
 
-    The totals are counted while the tally and the statistics are written,
-    so they cost no extra pass, and are saved so an audit can be assembled
-    after a restart.
+    The totals are counted while the tally is written, so they cost no extra
+    pass, and are saved so an audit can be assembled after a restart.
     """
     valid = F.col("w1").isNotNull()
     tally, seen = runtime.observed(tally, {
@@ -189,13 +195,18 @@ def save_counts(run: ExtractionRun, tally: DataFrame) -> None:
     tally.write.mode("overwrite").parquet(run.tally_path)
     runtime.one_row_table(run.spark, seen.get, run.line_totals_path)
     pairs = pairs_of(run.tally()).select("decade", "w1", "w2", "c12")
-    signs = write_stats(pair_statistics(pairs), run.stats_path, run.stats_format, metrics=sign_metrics())
-    runtime.one_row_table(run.spark, signs, run.sign_totals_path)
+    write_stats(pair_statistics(pairs), run.stats_path, run.stats_format)
 
 
 def score_step(run: ExtractionRun) -> None:
-    """Score every saved pair and save the unrounded scores, partitioned by decade."""
-    write_scores(score_npmi(run.stats()), run.scores_path)
+    """Score every saved pair; save the unrounded scores, partitioned by decade, and their sign totals."""
+    _save_scores(run, run.stats())
+
+
+def _save_scores(run: ExtractionRun, stats: DataFrame) -> None:
+    positive = non_negative_score()
+    signs = write_scores(score_npmi(stats), run.scores_path, count={"positive": positive, "negative": ~positive})
+    runtime.one_row_table(run.spark, signs, run.sign_totals_path)
 
 
 def select_step(run: ExtractionRun, min_npmi, min_rel_npmi) -> None:
@@ -255,7 +266,7 @@ def resume_after_counting(
     check_threshold(min_npmi, "min_npmi")
     check_threshold(min_rel_npmi, "min_rel_npmi")
     run = ExtractionRun(spark, out_dir, stats_format)
-    write_scores(score_npmi(read_stats(spark, stats_path, stats_format)), run.scores_path)
+    _save_scores(run, read_stats(spark, stats_path, stats_format))
     select_step(run, min_npmi, min_rel_npmi)
     return run
 
@@ -295,22 +306,38 @@ def audit_totals(
     ).select("l.*", "s.*", "k.*").select(*AUDIT_COLUMNS)
 
 
-def merge_pair_counts(saved_counts: DataFrame, delivery_counts: DataFrame) -> DataFrame:
-    """Add a delivery's pair counts to saved ones: ``decade, w1, w2, c12, c12_delivery``.
+def merged_tally(
+    run: ExtractionRun, delivery: DataFrame, stop_words=HEBREW_STOP_WORDS, token_pattern: str = HEBREW_WORD
+) -> DataFrame:
+    """The saved pair counts of a run plus those of a delivery of typed records.
 
-    A union and one grouped sum, so pairs new in the delivery are inserted and
+    A tally with ``c12_delivery``, the delivery's part of ``c12``.  It is a
+    union and one grouped sum, so pairs new in the delivery are inserted and
     pairs only in the saved table keep their count; no join, so no hot key
     meets in one task.
     """
-    zero = F.lit(0).cast("bigint")
-    old = saved_counts.select("decade", "w1", "w2", F.col("c12").alias("_old"), zero.alias("_new"))
-    new = delivery_counts.select("decade", "w1", "w2", zero.alias("_old"), F.col("c12").alias("_new"))
-    return (
-        old.unionByName(new)
-        .groupBy("decade", "w1", "w2")
-        .agg(F.sum("_old").alias("_old"), F.sum("_new").alias("c12_delivery"))
-        .select("decade", "w1", "w2", (F.col("_old") + F.col("c12_delivery")).alias("c12"), "c12_delivery")
-    )
+    delivered = tally_corpus(delivery, stop_words, token_pattern).withColumn("c12_delivery", F.col("c12"))
+    saved = run.tally().withColumn("c12_delivery", F.lit(0).cast("bigint"))
+    sums = [F.sum(c).alias(c) for c in ("c12", "lines", "c12_delivery")]
+    return saved.unionByName(delivered).groupBy("decade", "w1", "w2").agg(*sums)
+
+
+def merge_delivery(
+    run: ExtractionRun,
+    delivery: DataFrame,
+    out_dir: str,
+    *,
+    stop_words=HEBREW_STOP_WORDS,
+    token_pattern: str = HEBREW_WORD,
+) -> ExtractionRun:
+    """Add a delivery to a run's saved pair counts and save the sums as the pair counts of a new run.
+
+    The next delivery is merged into the run returned.  The earlier run stays
+    readable, so a merge that stops halfway can simply be repeated.
+    """
+    fresh = ExtractionRun(run.spark, out_dir, run.stats_format)
+    merged_tally(run, delivery, stop_words, token_pattern).write.mode("overwrite").parquet(fresh.tally_path)
+    return fresh
 
 
 def refresh_with_delivery(
@@ -331,15 +358,8 @@ def refresh_with_delivery(
     """
     check_threshold(min_npmi, "min_npmi")
     check_threshold(min_rel_npmi, "min_rel_npmi")
-    spark = run.spark
-    fresh = ExtractionRun(spark, out_dir, run.stats_format)
-    delivered = tally_corpus(delivery, stop_words, token_pattern)
-    tally = (
-        run.tally().unionByName(delivered)
-        .groupBy("decade", "w1", "w2")
-        .agg(F.sum("c12").alias("c12"), F.sum("lines").alias("lines"))
-    )
-    save_counts(fresh, tally)
+    fresh = ExtractionRun(run.spark, out_dir, run.stats_format)
+    save_counts(fresh, merged_tally(run, delivery, stop_words, token_pattern))
     score_step(fresh)
     select_step(fresh, min_npmi, min_rel_npmi)
     audit_step(fresh)

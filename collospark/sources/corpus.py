@@ -24,8 +24,9 @@ def read_ngram_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     ``parquet`` reads a table with those columns.  ``text`` reads plain files;
     the line key is then the line's position within its file split, which
     identifies the line but is not a byte offset.  ``sequence`` reads
-    SequenceFiles of (offset, line); it needs a classic SparkContext, and the
-    file name is the path given.
+    SequenceFiles of (offset, line), compressed or not; it needs a classic
+    SparkContext, and every row passes through Python, so import such a corpus
+    once (``import_corpus``) before running several jobs on it.
     """
     if fmt == "parquet":
         return spark.read.schema(LINE_SCHEMA).parquet(path)
@@ -36,14 +37,31 @@ def read_ngram_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
             F.col("value"),
         )
     if fmt == "sequence":
-        rdd = spark.sparkContext.sequenceFile(
-            path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
-        )
-        pairs = spark.createDataFrame(rdd, "line_key bigint, value string")
-        return pairs.select(F.lit(path).alias("source_file"), "line_key", "value")
+        return _read_sequence_files(spark, path)
     raise ValueError(f"unknown corpus format {fmt!r}; use parquet, text or sequence")
 
 
+def _read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
+    """One RDD per file, since SequenceFile rows do not carry their file's name; large files are still split."""
+    context = spark.sparkContext
+    listed = spark.read.format("binaryFile").load(path).select("path")  # names only; no content is read
+
+    def rows(file: str):
+        pairs = context.sequenceFile(file, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+        return pairs.map(lambda pair: (file, *pair))
+
+    files = [rows(r.path) for r in listed.collect()]
+    return spark.createDataFrame(context.union(files) if files else [], LINE_SCHEMA)
+
+
+def import_corpus(spark: SparkSession, lines: str, out: str, fmt: str = "sequence") -> DataFrame:
+    """Save a corpus of text lines once as typed Parquet records, with each line's file name without folders."""
+    stored = read_ngram_lines(spark, lines, fmt)
+    name = F.element_at(F.split("source_file", "/"), -1)
+    write_records(parse_records(stored.withColumn("source_file", name)), out)
+    return read_records(spark, out)
+
+
 def parse_records(lines: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
     """``ngram, year, match_count`` from tab fields 1-3, other columns kept; later fields ignored.
 

@@ -9,7 +9,7 @@ half-lines per pair for statistics, ``decade w1 w2<TAB>npmi`` for scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark import runtime
@@ -22,20 +22,8 @@ SCORES_SCHEMA = "w1 string, w2 string, npmi double, decade int"
 STATS_COLUMNS = ["decade", "w1", "w2", "c12", "c1", "c2", "n"]
 
 
-def write_stats(stats: DataFrame, path: str, fmt: str = "parquet", metrics: dict | None = None) -> dict | None:
-    """Save pair statistics, replacing any earlier save at ``path``.
-
-    ``metrics`` (name to aggregate Column over the statistics) are computed
-    during the write and returned.
-    """
-    seen = None
-    if metrics:
-        stats, seen = runtime.observed(stats, metrics)
-    _write_stats(stats, path, fmt)
-    return {k: int(v) for k, v in seen.get.items()} if seen is not None else None
-
-
-def _write_stats(stats: DataFrame, path: str, fmt: str) -> None:
+def write_stats(stats: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Save pair statistics, replacing any earlier save at ``path``."""
     if fmt == "parquet":
         stats.select(*STATS_COLUMNS).write.mode("overwrite").parquet(path)
     elif fmt == "text":
@@ -88,26 +76,32 @@ def score_text(scores: DataFrame) -> DataFrame:
     )
 
 
-def write_scores(scores: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_scores(
+    scores: DataFrame, path: str, fmt: str = "parquet", count: dict[str, Column] | None = None
+) -> dict[str, int]:
     """Save unrounded scores, replacing an earlier save; Parquet is partitioned by decade.
 
     Rows are first range-partitioned on ``(decade, w1, w2)``, so each task writes
     a contiguous slice of one or two decades (about one file per task rather
     than one per task and decade), while a decade or a first word with a large
     share of the pairs still spreads over many tasks.
+
+    ``count`` names conditions on the scores; the rows that meet each are
+    counted during the write and returned.
     """
+    columns, count = ["decade", "w1", "w2", "npmi"], count or {}
+    if fmt not in ("parquet", "text"):
+        raise ValueError(f"unknown scores format {fmt!r}; use parquet or text")
+    scores = scores.select(*columns, *[met.alias(f"_{name}") for name, met in count.items()])
     if fmt == "parquet":
-        (
-            scores.select("decade", "w1", "w2", "npmi")
-            .repartitionByRange("decade", "w1", "w2")
-            .write.mode("overwrite")
-            .partitionBy("decade")
-            .parquet(path)
-        )
-    elif fmt == "text":
-        score_text(scores).write.mode("overwrite").text(path)
+        scores = scores.repartitionByRange("decade", "w1", "w2")
+    # Counted after the range partitioning, whose sampling reads rows twice.
+    scores, seen = runtime.observed(scores, {"rows": F.count(F.lit(1)), **{n: F.count_if(f"_{n}") for n in count}})
+    if fmt == "parquet":
+        scores.select(*columns).write.mode("overwrite").partitionBy("decade").parquet(path)
     else:
-        raise ValueError(f"unknown scores format {fmt!r}; use parquet or text")
+        score_text(scores).write.mode("overwrite").text(path)
+    return {name: int(seen.get[name]) for name in count}
 
 
 def read_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

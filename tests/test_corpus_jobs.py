@@ -44,6 +44,9 @@ CASES = [
     (J.pair_frequency_histogram, Q.PAIR_FREQUENCY_HISTOGRAM_SQL, ["decade", "bucket"]),
     (J.perfect_score_pairs, Q.PERFECT_SCORE_PAIRS_SQL, PAIR),
     (J.vocabulary_growth_by_decade, Q.VOCABULARY_GROWTH_SQL, ["decade"]),
+    (J.audit_of_separate_steps, Q.AUDIT_TOTALS_SQL, None),
+    (J.pair_frequency_curves, Q.FREQUENCY_CURVES_SQL, ["w1", "w2", "year"]),
+    (J.significant_pairs, Q.SIGNIFICANT_PAIRS_SQL, ["w1", "w2"]),
 ]
 
 

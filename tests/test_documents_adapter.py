@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from collospark.sources.documents import count_bigrams
+from collospark.sources.documents import count_bigrams, pair_evidence, word_pairs
 
 
 def brute_force(docs):
@@ -53,3 +53,14 @@ def test_matches_a_plain_python_count(spark):
     df = spark.createDataFrame(docs, "text string, year int")
     got = Counter({(r.ngram, r.year): r.match_count for r in count_bigrams(df).collect()})
     assert got == brute_force(docs)
+
+
+def test_word_pairs_and_their_evidence(spark):
+    texts = [(4, "the red fox\n\nred fox red fox 7 fox"), (2, "Red\tFox."), (2, "x\nred fox"), (9, None), (1, "red - fox")]
+    found = word_pairs(spark.createDataFrame(texts, "doc_id bigint, text string"), stop_words=["the"])
+    assert sorted((r.doc_id, r.line, r.w1, r.w2) for r in found.collect()) == [
+        (2, 1, "red", "fox"), (2, 2, "red", "fox"), (4, 1, "red", "fox"),
+        (4, 3, "fox", "red"), (4, 3, "red", "fox"), (4, 3, "red", "fox"),
+    ]
+    wanted = spark.createDataFrame([("red", "fox"), ("no", "pair")], "w1 string, w2 string")
+    assert [tuple(r) for r in pair_evidence(found, wanted, ["w1", "w2"]).collect()] == [("red", "fox", 5, 2, 3, 2, 1)]

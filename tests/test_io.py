@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from collospark.operators.halves import merge_half_stats, parse_half_lines, stats_to_half_lines
 from collospark.sources import saved
-from collospark.sources.corpus import parse_records, read_ngram_lines
+from collospark.sources.corpus import import_corpus, parse_records, read_ngram_lines
 from collospark.sources.report import write_report
 
 LINES = "source_file string, line_key bigint, value string"
@@ -50,6 +51,18 @@ def test_sequence_file_reader(spark, scratch):
     assert sorted((r.line_key, r.value) for r in got) == [(0, "a b\t1990\t5"), (12, "c d\t2000\t1")]
 
 
+def test_import_of_compressed_sequence_files(spark, scratch):
+    codec = "org.apache.hadoop.io.compress.DefaultCodec"
+    for name, entries in {"one.seq": [(0, "a b\t1990\t5"), (9, " c\t2000\t1\t7")], "two.seq": [(0, "a b\t1990\t5")]}.items():
+        spark.sparkContext.parallelize(entries, 1).saveAsSequenceFile(f"{scratch}/parts/{name}", codec)
+        os.makedirs(f"{scratch}/corpus", exist_ok=True)
+        os.rename(glob.glob(f"{scratch}/parts/{name}/part-*")[0], f"{scratch}/corpus/{name}")
+    got = import_corpus(spark, f"{scratch}/corpus", f"{scratch}/records").collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("one.seq", 0, "a b", 1990, 5), ("one.seq", 9, " c", 2000, 1), ("two.seq", 0, "a b", 1990, 5)
+    ]
+
+
 STATS = [(1990, "a", "b", 3, 5, 4, 10), (2000, "c", "d", 1, 1, 7, 10)]
 STATS_SCHEMA = "decade int, w1 string, w2 string, c12 bigint, c1 bigint, c2 bigint, n bigint"
 

@@ -16,6 +16,7 @@ def test_steps_then_extract(spark, sf0001, tmp_path):
     assert main(["--stop-words", words, "count", lines, stepwise]) == 0
     assert main(["--stop-words", words, "score", stepwise]) == 0
     assert main(["--stop-words", words, "select", stepwise, "0.5", "0.002"]) == 0
+    assert main(["audit", stepwise]) == 0
     whole = str(tmp_path / "whole")
     assert main(["--stop-words", words, "extract", lines, whole, "0.5", "0.002"]) == 0
     for name in ("pair_counts", "line_totals", "statistics", "scores", "collocations", "report", "audit"):
@@ -25,6 +26,11 @@ def test_steps_then_extract(spark, sf0001, tmp_path):
     assert kept_steps == kept_whole and kept_whole
     audit = spark.read.parquet(f"{whole}/audit").first().asDict()
     assert audit == audit_totals(spark, sf0001, 0.5, 0.002).first().asDict()
+    assert audit == spark.read.parquet(f"{stepwise}/audit").first().asDict()
+    assert main(["--stop-words", words, "select", stepwise, "0.9", "0.02"]) == 0 and main(["audit", stepwise]) == 0
+    stricter = spark.read.parquet(f"{stepwise}/audit").first().asDict()
+    assert stricter["not_filtered"] < audit["not_filtered"]
+    assert all(stricter[name] == audit[name] for name in ("counted", "not_counted", "positive", "negative"))
     report = [line for p in sorted(glob.glob(f"{whole}/report/part-*")) for line in open(p, encoding="utf-8")]
     assert len(report) == len(kept_whole)
 
