@@ -9,12 +9,13 @@ Progress is kept in the query's checkpoint folder, and every table a batch
 writes is keyed by its batch id and overwritten if the batch runs again, so
 a stop and restart neither loses nor double-counts a row:
 
-* pair counts: each batch adds its own counts to the latest saved snapshot
-  and saves a new snapshot; a small commit table names the snapshots that
-  are complete.
+* pair counts: each batch saves its own counts, and readers sum them.  Every
+  ``COMPACT_EVERY`` batches one saves the sum of all so far instead, so a
+  reader never opens more than that many tables.  A small commit table names
+  the batches that are complete and the table each one's sum starts from.
 * audit totals: a streaming aggregate whose one-row state lives in the
   checkpoint; each batch rewrites the current totals.
-* collocations: after each pair-count snapshot the pair statistics are saved
+* collocations: after each batch the pair statistics of all counts are saved
   and the whole corpus is rescored, since corpus-wide marginals and total
   change every decade's scores.
 """
@@ -33,8 +34,12 @@ from collospark.operators.records import tag_records, with_decade
 from collospark.operators.scores import check_threshold, score_npmi
 from collospark.plans.pipeline import select_from_scores
 
+# Batches whose pair counts are summed on reading before one batch saves their sum.
+COMPACT_EVERY = 16
+
 DELIVERY_SCHEMA = "ngram string, year int, match_count bigint, volume_count bigint, loaded_at timestamp"
 PAIR_COUNT_SCHEMA = "decade int, w1 string, w2 string, c12 bigint"
+COMMIT_SCHEMA = "batch_id bigint, base bigint"
 AUDIT_SCHEMA = "counted bigint, not_counted bigint, valid_occurrences bigint"
 KEPT_SCHEMA = "decade int, w1 string, w2 string, npmi double, rel_npmi double"
 
@@ -55,40 +60,45 @@ def _valid(records: DataFrame, stop_words, token_pattern: str) -> DataFrame:
     return tagged.filter(F.col("reason").isNull()).select("decade", "w1", "w2", "match_count")
 
 
-def _committed(spark: SparkSession, out_dir: str, before: int) -> int | None:
-    """The newest complete snapshot written by a batch before ``before``, if any."""
+def _committed(spark: SparkSession, out_dir: str, before: int) -> tuple[int, list[int]] | None:
+    """The newest complete batch before ``before``, if any, and the batches whose counts add up to its state."""
     try:
-        commits = spark.read.parquet(f"{out_dir}/commits")
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out_dir}/commits").filter(F.col("batch_id") < before)
     except AnalysisException:
         return None
-    row = commits.filter(F.col("batch_id") < before).agg(F.max("batch_id").alias("b")).first()
-    return None if row is None or row.b is None else int(row.b)
+    latest = commits.orderBy(F.desc("batch_id")).first()
+    if latest is None:
+        return None
+    since = commits.filter(F.col("batch_id") >= latest.base).select("batch_id").distinct().orderBy("batch_id")
+    return latest.batch_id, [r.batch_id for r in since.collect()]
 
 
-def _commit(spark: SparkSession, out_dir: str, batch_id: int) -> None:
-    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(f"{out_dir}/commits")
+def _commit(spark: SparkSession, out_dir: str, batch_id: int, base: int) -> None:
+    row = spark.createDataFrame([(int(batch_id), int(base))], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
 
 
-def _snapshot(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    return spark.read.schema(PAIR_COUNT_SCHEMA).parquet(f"{out_dir}/pair_counts/batch={batch_id}")
+def _summed(spark: SparkSession, out_dir: str, batches: list[int]) -> DataFrame:
+    """The pair counts that the tables of ``batches`` add up to."""
+    saved = spark.read.schema(PAIR_COUNT_SCHEMA).parquet(*[f"{out_dir}/pair_counts/batch={b}" for b in batches])
+    return pair_counts(saved, "c12") if len(batches) > 1 else saved
 
 
-def _add_batch_counts(batch: DataFrame, batch_id: int, out_dir: str, stop_words, token_pattern: str) -> DataFrame:
-    """Save the snapshot of pair counts after this batch and return it."""
+def _add_batch_counts(
+    batch: DataFrame, batch_id: int, out_dir: str, stop_words, token_pattern: str
+) -> tuple[int, list[int]]:
+    """Save this batch's pair counts, or every so often the sum of all; return where sums start and their batches."""
     spark = batch.sparkSession
     counts = pair_counts(_valid(batch, stop_words, token_pattern))
-    previous = _committed(spark, out_dir, batch_id)
-    if previous is None and batch_id > 0:
+    earlier = _committed(spark, out_dir, batch_id)
+    if earlier is None and batch_id > 0:
         raise RuntimeError(f"{out_dir}: no saved counts of the batches before {batch_id}; they must not be lost")
-    if previous is not None:
-        counts = (
-            _snapshot(spark, out_dir, previous)
-            .unionByName(counts)
-            .groupBy("decade", "w1", "w2")
-            .agg(F.sum("c12").alias("c12"))
-        )
+    batches = [*(earlier[1] if earlier else []), batch_id]
+    if len(batches) > COMPACT_EVERY:
+        counts = pair_counts(_summed(spark, out_dir, batches[:-1]).unionByName(counts), "c12")
+        batches = [batch_id]
     counts.write.mode("overwrite").parquet(f"{out_dir}/pair_counts/batch={batch_id}")
-    return _snapshot(spark, out_dir, batch_id)
+    return batches[0], batches
 
 
 def start_pair_counts(
@@ -104,8 +114,8 @@ def start_pair_counts(
     words = inline_words(stop_words)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _add_batch_counts(batch, batch_id, out_dir, words, token_pattern)
-        _commit(batch.sparkSession, out_dir, batch_id)
+        base, _ = _add_batch_counts(batch, batch_id, out_dir, words, token_pattern)
+        _commit(batch.sparkSession, out_dir, batch_id, base)
 
     return _start(deliveries.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
@@ -115,7 +125,7 @@ def current_pair_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = _committed(spark, out_dir, 2**62)
     if latest is None:
         return spark.createDataFrame([], PAIR_COUNT_SCHEMA)
-    return _snapshot(spark, out_dir, latest)
+    return _summed(spark, out_dir, latest[1])
 
 
 def start_audit_counts(
@@ -138,7 +148,7 @@ def start_audit_counts(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/audit/batch={batch_id}")
-        _commit(batch.sparkSession, f"{out_dir}/audit", batch_id)
+        _commit(batch.sparkSession, f"{out_dir}/audit", batch_id, batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(each_batch)
     return _start(writer, checkpoint, available_now)
@@ -149,7 +159,7 @@ def current_audit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = _committed(spark, f"{out_dir}/audit", 2**62)
     if latest is None:
         return spark.createDataFrame([(0, 0, 0)], AUDIT_SCHEMA)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out_dir}/audit/batch={latest}")
+    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out_dir}/audit/batch={latest[0]}")
 
 
 def start_collocations(
@@ -170,13 +180,14 @@ def start_collocations(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = _add_batch_counts(batch, batch_id, out_dir, words, token_pattern)
+        base, batches = _add_batch_counts(batch, batch_id, out_dir, words, token_pattern)
+        counts = _summed(spark, out_dir, batches)
         stats_path = f"{out_dir}/statistics/batch={batch_id}"
         pair_statistics(counts).write.mode("overwrite").parquet(stats_path)
         scores = score_npmi(spark.read.parquet(stats_path)).select("decade", "w1", "w2", "npmi")
         kept = select_from_scores(scores, min_npmi, min_rel_npmi)
         kept.write.mode("overwrite").parquet(f"{out_dir}/collocations/batch={batch_id}")
-        _commit(batch.sparkSession, out_dir, batch_id)
+        _commit(spark, out_dir, batch_id, base)
 
     return _start(deliveries.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
@@ -186,7 +197,7 @@ def current_collocations(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = _committed(spark, out_dir, 2**62)
     if latest is None:
         return spark.createDataFrame([], KEPT_SCHEMA)
-    return spark.read.schema(KEPT_SCHEMA).parquet(f"{out_dir}/collocations/batch={latest}")
+    return spark.read.schema(KEPT_SCHEMA).parquet(f"{out_dir}/collocations/batch={latest[0]}")
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

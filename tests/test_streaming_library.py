@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from collospark.plans.pipeline import extract_collocations
@@ -76,3 +77,32 @@ def test_streams_resume_and_match_batch(spark, tmp_path):
     assert streamed.keys() == batch.keys()
     for key, value in batch.items():
         assert abs(streamed[key] - value) < 1e-12
+
+
+def test_counts_are_compacted_and_a_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
+    """Made-up batches; every third one saves the sum of all so far, and one runs twice as after a crash."""
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    out, expected = str(tmp_path / "out"), {}
+
+    def run(batch_id, rows):
+        base, _ = S._add_batch_counts(spark.createDataFrame(rows, SCHEMA), batch_id, out, tuple(STOP), S.HEBREW_WORD)
+        return base
+
+    bases = []
+    for i in range(6):
+        rows = [("אב בית", 1990, i + 1, None, None), (f"אב {WORDS[i % 3]}", 1980, 2, None, None)]
+        run(i, rows)  # stopped before its commit
+        bases.append(run(i, rows))
+        S._commit(spark, out, i, bases[-1])
+        for ngram, year, count, *_ in rows:
+            expected[year, *ngram.split(" ")] = expected.get((year, *ngram.split(" ")), 0) + count
+        assert {(r.decade, r.w1, r.w2): r.c12 for r in S.current_pair_counts(spark, out).collect()} == expected
+    assert bases == [0, 0, 2, 2, 4, 4]
+    run(5, rows)  # a committed batch that runs again changes nothing
+    assert {(r.decade, r.w1, r.w2): r.c12 for r in S.current_pair_counts(spark, out).collect()} == expected
+
+
+def test_missing_commits_fail(spark, tmp_path):
+    rows = spark.createDataFrame(delivery_rows(1, 5), SCHEMA)
+    with pytest.raises(RuntimeError, match="must not be lost"):
+        S._add_batch_counts(rows, 3, str(tmp_path), tuple(STOP), S.HEBREW_WORD)
