@@ -114,9 +114,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, keep: Column | None = None,
 
     Without any label the model gives every text the score 0.5.
     """
-    rows = labelled_sample(docs, labels, "quality", sample, keep)
-    names = [f"s.{n}" for n in (*COUNTS, *SHARES)]
-    found = rows.select("label", text_statistics("text").alias("s")).select("label", *names).collect()
+    rows = labelled_sample(docs, labels, "quality", sample, keep, text_statistics("text"))
+    names = [f"value.{n}" for n in (*COUNTS, *SHARES)]
+    found = rows.select("label", *names).collect()
     table = np.array(found, float).reshape(len(found), len(names) + 1)
     table = table[np.lexsort(table.T)]
     return AdditiveModel(features(table[:, 1:]), table[:, 0])

@@ -92,8 +92,8 @@ def learn_rules(rows: np.ndarray, bad: np.ndarray, precision: float = 0.9, least
 
 def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, keep: Column | None = None) -> list[list[Term]]:
     """Learn rules from at most ``sample`` documents with a ``quality`` label; without labels there are no rules."""
-    found = labelled_sample(docs, labels, "quality", sample, keep).select("label", text_statistics("text").alias("s"))
-    rows = np.array(found.select("label", *[f"s.{n}" for n in SHARES]).collect(), float).reshape(-1, len(SHARES) + 1)
+    found = labelled_sample(docs, labels, "quality", sample, keep, text_statistics("text"))
+    rows = np.array(found.select("label", *[f"value.{n}" for n in SHARES]).collect(), float).reshape(-1, len(SHARES) + 1)
     rows = rows[np.lexsort(rows.T)]
     rows = rows[np.random.default_rng(0).permutation(len(rows))]
     return learn_rules(rows[:, 1:], rows[:, 0] == 0)

@@ -177,7 +177,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = None,
             marks = [int(window_hashes(c, min(5, len(c))).min().view(np.int64)) if len(c) else 0 for c in codes]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(marks, pa.int64())], ["text", "label", "mark"])
 
-    rows = labelled_sample(docs, labels, "toxic", sample, keep)
+    rows = labelled_sample(docs, labels, "toxic", sample, keep).withColumnRenamed("value", "text")
     rows = rows.mapInArrow(mark, "text string, label int, mark bigint")
     rows = runtime.cut_lineage(rows.groupBy("mark").agg(F.min(F.struct("label", "text")).alias("x")).select("x.*"))
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
