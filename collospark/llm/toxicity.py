@@ -2,8 +2,9 @@
 
 Words are first rewritten to symbols: an insult, a threat, somebody addressed, a negation, a verb of speech, or other.
 Three transducers then mark each insult or threat as denied, reported or aimed at somebody.  They are composed into
-one machine that reads a clause once.  Which word stems insult is learned from labelled texts, in any language, next
-to a short list of known words; so are the weights of the marked matches.
+one machine that reads a clause once; before that, the last one reads it backwards, since somebody may be addressed
+only after the match.  Which word stems insult is learned from labelled texts, in any language, next to a short list of
+known words; so are the weights of the marked matches.
 """
 
 from __future__ import annotations
@@ -70,7 +71,11 @@ GRAMMAR = _compose(
     _compose(_transducer(SCOPE + 1, _denial), _transducer(2, _until_end(SPEECH, REPORTED))),
     _transducer(2, _until_end(TARGET, AIMED)),
 )
+# Reads a text backwards: marks matches that come before somebody addressed.
+BACKWARDS = _transducer(2, _until_end(TARGET, AIMED))
 MATCHES = [kind | flags for kind in (INSULT, THREAT) for flags in (0, AIMED, DENIED, REPORTED)]
+# Weights of the matches, the heaviest insult, the summed weights and the constant, before any text is seen.
+PRIOR = np.array([3.5, 4.5, 0.2, 0.5, 3.5, 4.5, 0.2, 0.5, 0.0, 0.0, -3.0])
 
 
 class _Symbols(dict):
@@ -97,11 +102,16 @@ def matched(text: str, symbols: _Symbols) -> list[float]:
     tape = [symbols[token] for token in TOKENS.findall(text.lower())]
     counts, weights = Counter(), [0.0]
     if any(kind in (INSULT, THREAT) for kind, _ in tape):
+        following, output = BACKWARDS
+        following, output, state, marks = following.tolist(), output.tolist(), 0, []
+        for kind, _ in reversed(tape):
+            marks.append(output[state][kind])
+            state = following[state][kind]
         following, output = GRAMMAR
         following, output, state = following.tolist(), output.tolist(), 0
-        for kind, weight in tape:
+        for (kind, weight), mark in zip(tape, reversed(marks), strict=True):
             if kind in (INSULT, THREAT):
-                mark = output[state][kind]
+                mark = output[state][mark]
                 for flag in (DENIED, REPORTED):  # a denied or reported match counts as that alone
                     if mark & flag:
                         mark = kind | flag
@@ -153,13 +163,19 @@ def _insulting_stems(sample: DataFrame, toxic: int, clean: int) -> dict[str, flo
 
 
 def _fit_weights(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
+    """Logistic regression by Newton steps, shrunk towards ``PRIOR``; the last weight is the constant.
+
+    For plain and aimed matches, the sum of weight and constant is shrunk: a text with one match of a kind that has no
+    examples scores as it did before the fit, whatever constant the other texts ask for.
+    """
     rows = np.column_stack([rows, np.ones(len(rows))])
-    weights, ridge = np.zeros(rows.shape[1]), penalty * np.eye(rows.shape[1])
-    ridge[-1, -1] = 1e-3
+    weights, pull = PRIOR, np.eye(rows.shape[1])
+    pull[-1, -1] = np.sqrt(1e-3 / penalty)
+    pull[[i for i, m in enumerate(MATCHES) if not m & (DENIED | REPORTED)], -1] = 1 / np.log(2)
+    ridge = penalty * pull.T @ pull
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (labels - p) - ridge @ weights
+        slope = rows.T @ (labels - p) - ridge @ (weights - PRIOR)
         weights = weights + np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + ridge, slope)
     return weights
 
@@ -184,7 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, keep: Column | None = None,
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     stems = _insulting_stems(rows, toxic, clean) if toxic and clean else {}
     if not stems:
-        return ToxicityModel({}, np.array([3.5, 4.5, 0.2, 0.5, 3.5, 4.5, 0.2, 0.5, 0.0, 0.0, -3.0]))
+        return ToxicityModel({}, PRIOR)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols = _Symbols(stems)

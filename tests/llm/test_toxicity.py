@@ -19,6 +19,9 @@ def test_clauses():
     assert kinds("She said so. You idiot!") == {INSULT | AIMED}
     assert kinds("They will hurt") == {THREAT | AIMED}
     assert kinds("Not here. Florb") == {INSULT}
+    assert kinds("I will kill you.") == {THREAT | AIMED}
+    assert kinds("Florb. You came") == {INSULT}
+    assert kinds("I will not hurt you") == {THREAT | DENIED}
     assert kinds("A fine day") == kinds("") == set()
 
 
@@ -31,6 +34,13 @@ def test_held_out_accuracy(spark, sf001):
     toxic, clean = ([r.score >= 0.3 for r in rows if r.toxic == k] for k in (1, 0))
     assert np.mean(toxic) > 0.88 and np.mean(clean) < 0.02
 
+    # No labelled text threatens, yet threats must not be lost once insults are learned.
+    def score(text):
+        return model.score(np.array([matched(text, _Symbols(model.stems))]))[0]
+
+    assert model.stems and score("I will kill you.") > 0.5 and score("We will shoot.") > 0.3
+    assert max(map(score, ["", "A fine day", "I will not hurt you"])) < 0.1
+
 
 def test_without_labels_and_odd_rows(spark, make_docs, odd_rows):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
