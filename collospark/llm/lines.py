@@ -18,26 +18,25 @@ from collospark.llm.joins import lookup
 SKETCH_BITS = 12
 # Lines within this many standard errors of the threshold are counted exactly.
 MARGIN = 5
-BLANK, INK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+INK = r"(?U)[^\s\p{Cf}]"  # neither white space of any script nor invisible
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
-    """One row per line of enough words: ``key`` tells documents apart, ``place`` counts lines, ``line`` is a hash."""
+def _lines(docs: DataFrame, site: str) -> DataFrame:
+    """One row per line that is not blank: ``key`` tells documents apart, ``place`` counts lines, ``line`` is a hash."""
     site_hash = F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("")), F.col(site).isNull())
     key = F.xxhash64("doc_id", _text())
     rows = docs.select("doc_id", site_hash.alias("site"), key.alias("key"), F.posexplode(F.split(_text(), "\n")))
-    long = F.col("col").rlike(f"(?:{INK}+{BLANK}+){{{min_words - 1}}}{INK}")
     line = F.xxhash64(F.btrim("col", F.lit(" \t\x0b\x0c\r")))
-    return rows.filter(long).select("doc_id", "site", "key", F.col("pos").alias("place"), line.alias("line"))
+    return rows.filter(F.col("col").rlike(INK)).select("doc_id", "site", "key", F.col("pos").alias("place"), line.alias("line"))
 
 
-def boilerplate_lines(docs: DataFrame, site: str, min_sites: int, min_words: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     """``line, first``: the lines found on at least ``min_sites`` sites and where each stands first."""
-    found = _lines(docs, site, min_words)
+    found = _lines(docs, site)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "place")).alias("first")
     lines = found.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), first)
     lines = lines.select("line", "first", F.hll_sketch_estimate("sketch").alias("sites"))
@@ -61,19 +60,18 @@ def _without(texts: pa.Array, places: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, min_words: int = 3, count_as: str | None = None
-) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, count_as: str | None = None) -> DataFrame:
     """Remove lines found on at least ``min_sites`` sites from all documents but the first that has them.
 
     Keeps the rows and columns of ``docs``; only ``text`` changes, and ``count_as`` names an added column with the
     number of lines removed.  A line's first place, by ``doc_id`` and then position, keeps it, so nothing is lost
-    altogether.  Lines are compared without surrounding white space; those under ``min_words`` words are left alone.
+    altogether.  Lines are compared without surrounding white space.  However short a line is, its sites alone
+    decide, as "Read more" is boilerplate and some scripts put no spaces between words; only blank lines always stay.
     A null site counts as one site, a null text stays null, and a text may end up empty.  Rows that repeat a document
     keep or lose the same lines.
     """
-    boilerplate = boilerplate_lines(docs, site, min_sites, min_words)
-    found = lookup(_lines(docs, site, min_words).select("key", "place", "line"), boilerplate, ["line"])
+    boilerplate = boilerplate_lines(docs, site, min_sites)
+    found = lookup(_lines(docs, site).select("key", "place", "line"), boilerplate, ["line"])
     gone = found.filter("first is not null and (key <> first.key or place <> first.place)").select("key", "place")
     gone, lines = runtime.save_counted(gone.distinct())
     places = gone.groupBy("key").agg(F.collect_list("place").alias("places"))

@@ -7,13 +7,13 @@ import pytest
 from collospark.llm.lines import remove_boilerplate
 
 
-def slow(rows, min_sites, min_words=3):
+def slow(rows, min_sites):
     sites, first = defaultdict(set), {}
     for doc, text, site in sorted(rows, key=lambda r: r[0]):
         for place, line in enumerate((text or "").split("\n")):
             sites[line.strip(" \t\r")].add(site)
             first.setdefault(line.strip(" \t\r"), (doc, place))
-    common = {line for line, s in sites.items() if len(s) >= min_sites and len(line.split()) >= min_words}
+    common = {line for line, s in sites.items() if len(s) >= min_sites and line.strip()}
     return {
         doc: None if text is None else "\n".join(
             line for place, line in enumerate(text.split("\n"))
@@ -28,7 +28,7 @@ def test_lines_of_many_sites(make_docs, min_sites):
     rows = []
     for i in range(1500):
         lines = [f"shared line number {k}" + "\r" * (i % 2) for k in range(12) if i % (k + 1) == 0]
-        rows.append((i, "\n".join([f"own line of {i}", *lines, "Go.", " all sites have this \t"]), f"site{i % 420}"))
+        rows.append((i, "\n".join([f"own line of {i}", *lines, "Go.", "", "続きを読む", "\u3000", " all sites have this \t"]), f"site{i % 420}"))
     rows[7] = (7, rows[7][1], None)
     got = {r.doc_id: r.text for r in remove_boilerplate(make_docs(rows), min_sites=min_sites).collect()}
     assert got == slow(rows, min_sites)
