@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark import runtime
+from collospark.llm.joins import lookup
 from collospark.llm.lines import remove_boilerplate
 from collospark.llm.mixture import plan_mixture, training_order
 from collospark.llm.pieces import encode_documents
@@ -32,15 +33,23 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay.
+    """Keep one row of each near-duplicate group: the smallest id, or any row if none has an id.
 
-    Rows that repeat the kept document's id all stay.
+    Rows are told apart by a key of their own, so rows that repeat an id or have none are copies like any other.
     """
-    groups = near_duplicates(docs, shingle=3, distance=2)
-    others, count = runtime.save_counted(groups.filter("doc_id <> component_id").select("doc_id").distinct())
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = runtime.cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), row))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle=3, distance=2)
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id")
+    groups = runtime.cut_lineage(groups.join(rows.select("key", "row.doc_id"), "key"))
+
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = groups.groupBy("component_id").agg(first, F.count(F.lit(1)).alias("size")).filter("size > 1")
+    others = lookup(groups, kept.select("component_id", "first"), ["component_id"]).filter("key <> first.key")
+    others, count = runtime.save_counted(others.select("key"))
     if count <= runtime.broadcast_rows(spark):
         others = F.broadcast(others)
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return rows.join(others, "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,3 +27,12 @@ def test_empty_documents(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf0001)
         assert docs.count() == 0
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, make_docs):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(1, texts[0]), (2, texts[0]), (3, texts[1]), (1, texts[2]), (None, texts[1]), (None, texts[3])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, make_docs(rows + rows), "")
+    assert kept.columns == make_docs([]).columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=lambda r: r[1])
+    assert found == [(1, texts[0]), (3, texts[1]), (1, texts[2]), (None, texts[3])]
