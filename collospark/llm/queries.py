@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collospark.llm.collocations import mine_collocations
 from collospark.llm.exact_dedup import exact_duplicates
 from collospark.llm.licenses import find_licenses
 from collospark.llm.lines import remove_boilerplate
 from collospark.llm.mixture import plan_mixture
+from collospark.llm.packing import pack_documents
 from collospark.llm.passages import remove_repeated_passages
 from collospark.llm.pieces import decode_documents, encode_documents
 from collospark.llm.quality_model import fit_quality, quality_score
@@ -21,6 +23,7 @@ from collospark.llm.toxicity import fit_toxicity, toxicity_score
 from collospark.plans.tables import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def piece_model_path(tokenizers: str | None = None) -> str:
@@ -89,3 +92,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The licence texts found in every document, with their places."""
     return find_licenses(table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_MODEL)
+    pieces = pack_documents(table(spark, folder, "documents"), model, size=1024)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best collocations of two to five words in each language."""
+    return mine_collocations(table(spark, folder, "documents"), least=100, most=2000)
