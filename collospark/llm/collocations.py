@@ -23,6 +23,7 @@ from collospark.llm.windows import scrambled, slices
 
 LONGEST = 5
 SLICE_BYTES = 4_000_000
+REMEMBERED_WORDS = 200_000
 SHARD_PHRASES = 200_000
 # Buckets have numbers of so many bits.  A task keeps one bit for each value of the last of them.
 BUCKET_BITS, FILTER_BITS = 40, 27
@@ -55,14 +56,14 @@ def _coded(docs: DataFrame) -> DataFrame:
         codes = _Codes()
         for batch in batches:
             langs, texts = (batch[c].to_pylist() for c in ("lang", "text"))
-            own: dict[str, list[bytes]] = {}
-            for lang, text in zip(langs, texts, strict=True):
-                own.setdefault(lang, []).append(text.encode())
-            for lang, parts in own.items():
-                for piece in slices(parts, SLICE_BYTES):
-                    if len(codes) > 1_000_000:
+            for piece in slices(texts, SLICE_BYTES):
+                own: dict[str, list[bytes]] = {}
+                for lang, text in zip(langs[piece], texts[piece], strict=True):
+                    own.setdefault(lang, []).append(text.encode())
+                for lang, parts in own.items():
+                    if len(codes) > REMEMBERED_WORDS:
                         codes = _Codes()
-                    words = b".".join([*parts[piece], b""]).translate(TABLE).replace(b".", b" . ").split()
+                    words = b".".join([*parts, b""]).translate(TABLE).replace(b".", b" . ").split()
                     flat = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
                     new, codes.new = codes.new, []
                     met = np.array([codes[w] for w in new], np.uint64).view(np.int64)
