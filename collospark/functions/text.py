@@ -51,6 +51,16 @@ def ngram_tokens(ngram: str | Column) -> Column:
     return F.split(F.rtrim(col(ngram)), " ", -1)
 
 
+def two_tokens(ngram: str | Column) -> tuple[Column, Column, Column]:
+    """The first and last token of an n-gram, and whether it has exactly these two (see ``ngram_tokens``).
+
+    They are cut from the text without listing its tokens, so tests on them stay cheap however often they repeat.
+    """
+    text = F.rtrim(col(ngram))
+    first, last = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    return first, last, F.octet_length(first) + F.octet_length(last) + 1 == F.octet_length(text)
+
+
 def full_match(c: str | Column, pattern: str) -> Column:
     """True when the whole string matches ``pattern``.
 

@@ -68,8 +68,10 @@ def inline_words(stop_words) -> tuple[str, ...] | DataFrame:
 
     Accepts any iterable of strings or a DataFrame whose first column holds
     the words.  A DataFrame is collected only after counting it against
-    ``collospark.inlineWords`` (default 100,000); a longer list stays
-    distributed and is matched by joins.
+    ``collospark.inlineWords`` (default 100,000); a longer list is saved once
+    and matched by joins.  Up to ``collospark.broadcastRows`` words are then
+    broadcast, so lines are not shuffled by their skewed words; beyond that,
+    adaptive execution splits the lines of frequent words.
     """
     if isinstance(stop_words, DataFrame):
         limit = runtime.setting(stop_words.sparkSession, "inlineWords", 100_000)
@@ -77,7 +79,8 @@ def inline_words(stop_words) -> tuple[str, ...] | DataFrame:
         head = words.limit(limit + 1).collect()
         if len(head) <= limit:
             return tuple(sorted({r.word for r in head}))
-        return words.distinct()
+        saved, count = runtime.save_counted(words.distinct())
+        return F.broadcast(saved) if count <= runtime.broadcast_rows(words.sparkSession) else saved
     return tuple(sorted(set(_as_iterable(stop_words))))
 
 

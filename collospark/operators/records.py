@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from collospark.functions.text import HEBREW_STOP_WORDS, HEBREW_WORD, decade_of, full_match, ngram_tokens
+from collospark.functions.text import HEBREW_STOP_WORDS, HEBREW_WORD, decade_of, full_match, two_tokens
 from collospark.operators.joins import inline_words
 
 TOKEN_COUNT = "token_count"
@@ -22,14 +22,8 @@ STOP_WORD = "stop_word"
 
 def split_bigrams(records: DataFrame, ngram_col: str = "ngram") -> DataFrame:
     """Keep records whose n-gram has exactly two tokens, as ``w1`` and ``w2``."""
-    toks = ngram_tokens(ngram_col)
-    return (
-        records.withColumn("_toks", toks)
-        .filter(F.size("_toks") == 2)
-        .withColumn("w1", F.get(F.col("_toks"), 0))
-        .withColumn("w2", F.get(F.col("_toks"), 1))
-        .drop("_toks")
-    )
+    first, second, two = two_tokens(ngram_col)
+    return records.filter(two).withColumn("w1", first).withColumn("w2", second)
 
 
 def filter_alphabet(bigrams: DataFrame, token_pattern: str = HEBREW_WORD) -> DataFrame:
@@ -44,11 +38,8 @@ def remove_stop_words(bigrams: DataFrame, stop_words=HEBREW_STOP_WORDS) -> DataF
         if not words:
             return bigrams
         return bigrams.filter(~F.col("w1").isin(*words) & ~F.col("w2").isin(*words))
-    stop = words.select("word")
-    return (
-        bigrams.join(stop, bigrams["w1"] == stop["word"], "left_anti")
-        .join(stop, F.col("w2") == stop["word"], "left_anti")
-    )
+    firsts, seconds = words.withColumnRenamed("word", "w1"), words.withColumnRenamed("word", "w2")
+    return bigrams.join(firsts, "w1", "left_anti").join(seconds, "w2", "left_anti").select(*bigrams.columns)
 
 
 def with_decade(records: DataFrame, year_col: str = "year") -> DataFrame:
@@ -78,10 +69,9 @@ def tag_records(
     Rules, in order: ``token_count``, ``alphabet``, ``stop_word``.  A null
     n-gram breaks the first rule.
     """
-    toks = ngram_tokens(ngram_col)
-    df = records.withColumn("_toks", toks)
-    t1, t2 = F.get(F.col("_toks"), 0), F.get(F.col("_toks"), 1)
-    two = F.coalesce(F.size("_toks") == 2, F.lit(False))
+    df = records
+    t1, t2, two = two_tokens(ngram_col)
+    two = F.coalesce(two, F.lit(False))
     alpha = full_match(t1, token_pattern) & full_match(t2, token_pattern)
 
     words = inline_words(stop_words)
@@ -99,12 +89,12 @@ def tag_records(
         df.withColumn("reason", reason)
         .withColumn("w1", F.when(F.col("reason").isNull(), t1))
         .withColumn("w2", F.when(F.col("reason").isNull(), t2))
-        .drop("_toks", "_stop1", "_stop2")
+        .drop("_stop1", "_stop2")
     )
 
 
 def _stop_flags_by_join(df: DataFrame, words: DataFrame, t1: Column, t2: Column):
-    """Flag stop words with two shuffled left joins, for lists too long to inline."""
+    """Flag stop words with two left joins, for lists too long to inline."""
     s1 = words.select(F.col("word").alias("_k1"), F.lit(True).alias("_stop1"))
     s2 = words.select(F.col("word").alias("_k2"), F.lit(True).alias("_stop2"))
     df = (

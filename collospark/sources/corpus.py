@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.functions.text import integer, strict_int, tab_fields
+from collospark.functions.text import TAB, strict_int, tab_fields
 
+# A line whose year and count are short enough to fit their types.
+RECORD = r"\A[^\t]*\t[+-]?[0-9]{1,9}\t[+-]?[0-9]{1,18}(?:\t|\z)"
 LINE_COLUMNS = ["source_file", "line_key", "value"]
 LINE_SCHEMA = "source_file string, line_key bigint, value string"
 RECORD_SCHEMA = "source_file string, line_key bigint, ngram string, year int, match_count bigint"
@@ -42,16 +44,10 @@ def read_ngram_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 
 def _read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
-    """One RDD per file, since SequenceFile rows do not carry their file's name; large files are still split."""
-    context = spark.sparkContext
-    listed = spark.read.format("binaryFile").load(path).select("path")  # names only; no content is read
-
-    def rows(file: str):
-        pairs = context.sequenceFile(file, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-        return pairs.map(lambda pair: (file, *pair))
-
-    files = [rows(r.path) for r in listed.collect()]
-    return spark.createDataFrame(context.union(files) if files else [], LINE_SCHEMA)
+    """One scan of a file or folder; Spark knows which file each row is being read from."""
+    pairs = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+    rows = spark.createDataFrame(pairs, "line_key bigint, value string")
+    return rows.select(F.input_file_name().alias("source_file"), "line_key", "value")
 
 
 def import_corpus(spark: SparkSession, lines: str, out: str, fmt: str = "sequence") -> DataFrame:
@@ -69,14 +65,17 @@ def parse_records(lines: DataFrame, value_col: str = "value", keep_value: bool =
     integer, fails the query.  The n-gram is kept exactly as stored; the raw
     line is kept too when ``keep_value`` is set.
     """
+    line = F.col(value_col)
+    year, count = (F.substring_index(F.substring_index(line, TAB, n), TAB, -1) for n in (2, 3))
+    # The check is a filter, so it runs even where no later step reads the year or the count.  One pattern settles
+    # nearly all lines; only odd or very long numbers are looked at closely.
     fields = tab_fields(value_col)
-    # The check is a filter, so it runs even where no later step reads the year or the count.
-    year, count = strict_int(F.get(fields, 1), "int", "year"), strict_int(F.get(fields, 2), "bigint", "match_count")
-    return lines.filter(year.isNotNull() & count.isNotNull()).select(
+    closely = strict_int(F.get(fields, 1), "int", "year").isNotNull() & strict_int(F.get(fields, 2), "bigint", "match_count").isNotNull()
+    return lines.filter(F.coalesce(line.rlike(RECORD), F.lit(False)) | closely).select(
         *[c for c in lines.columns if keep_value or c != value_col],
-        F.get(fields, 0).alias("ngram"),
-        integer(F.get(fields, 1), "int").alias("year"),
-        integer(F.get(fields, 2), "bigint").alias("match_count"),
+        F.substring_index(line, TAB, 1).alias("ngram"),
+        year.try_cast("int").alias("year"),
+        count.try_cast("bigint").alias("match_count"),
     )
 
 

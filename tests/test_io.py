@@ -51,6 +51,24 @@ def test_sequence_file_reader(spark, scratch):
     assert sorted((r.line_key, r.value) for r in got) == [(0, "a b\t1990\t5"), (12, "c d\t2000\t1")]
 
 
+def test_many_sequence_files_take_one_job(spark, scratch):
+    big = 2**31 + 7
+    for i in range(5):
+        entries = [(big + i, f"a b\t{1990 + i}\t5")]
+        spark.sparkContext.parallelize(entries, 1).saveAsSequenceFile(f"{scratch}/parts/{i}")
+        os.makedirs(f"{scratch}/many", exist_ok=True)
+        os.rename(glob.glob(f"{scratch}/parts/{i}/part-*")[0], f"{scratch}/many/file {i}.seq")
+    spark.sparkContext.setJobGroup("sequence files", "one scan")
+    try:
+        got = read_ngram_lines(spark, f"{scratch}/many", fmt="sequence").collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("sequence files")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 2  # PySpark looks at a first row to choose its converters
+    rows = sorted((r.source_file.replace("%20", " ").split("/")[-1], r.line_key, r.value) for r in got)
+    assert rows == [(f"file {i}.seq", big + i, f"a b\t{1990 + i}\t5") for i in range(5)]
+
+
 def test_import_of_compressed_sequence_files(spark, scratch):
     codec = "org.apache.hadoop.io.compress.DefaultCodec"
     for name, entries in {"one.seq": [(0, "a b\t1990\t5"), (9, " c\t2000\t1\t7")], "two.seq": [(0, "a b\t1990\t5")]}.items():
