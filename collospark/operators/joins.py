@@ -63,6 +63,16 @@ def attach_totals(
     return big_salted.join(totals_salted, keys + ["_salt"]).drop("_salt")
 
 
+def attach_rows(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join all rows of ``small`` with the same keys onto ``big``.
+
+    ``small`` is saved and counted, and broadcast only within ``collospark.broadcastRows``.  Otherwise adaptive
+    execution splits the partitions of hot keys.
+    """
+    saved, rows = runtime.save_counted(small)
+    return big.join(F.broadcast(saved) if rows <= runtime.broadcast_rows(big.sparkSession) else saved, list(keys))
+
+
 def inline_words(stop_words) -> tuple[str, ...] | DataFrame:
     """Stop words as a tuple for an in-set test, or as a one-column DataFrame when too many.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collospark import runtime
@@ -23,6 +23,19 @@ def score_npmi(stats: DataFrame) -> DataFrame:
     return stats.withColumn("pmi", pmi("c12", "c1", "c2", "n")).withColumn("npmi", npmi("c12", "c1", "c2", "n"))
 
 
+def sampled_statistics(stats: DataFrame, fraction: float) -> DataFrame:
+    """Statistics of the full corpus, estimated from those of a sample that holds all records of its pairs.
+
+    A word's total is the pair's own count, which is exact, plus the sample's other pairs of the word scaled up.
+    """
+    own = F.sum("c12").over(Window.partitionBy("w1", "w2"))
+
+    def scaled(total: str) -> Column:
+        return F.round(F.col("own") + (F.col(total) - F.col("own")) / F.lit(float(fraction))).cast("bigint").alias(total)
+
+    return stats.withColumn("own", own).select("decade", "w1", "w2", "c12", *[scaled(c) for c in ("c1", "c2", "n")])
+
+
 def decade_score_sums(scores: DataFrame) -> DataFrame:
     """``decade, npmi_sum, pairs``: the sum of a decade's non-null scores and its number of pairs."""
     return scores.groupBy("decade").agg(F.sum("npmi").alias("npmi_sum"), F.count(F.lit(1)).alias("pairs"))

@@ -207,17 +207,20 @@ def sampled_kept_estimate(
     min_rel_npmi=MIN_REL_NPMI,
     seed: int = 7,
 ) -> DataFrame:
-    """Per decade, pairs a threshold pair keeps on a random sample of the corpus lines.
+    """Per decade, how many pairs a threshold pair would keep, from a sample of pairs.
 
-    ``sampled_kept`` is the count on the sample and ``estimated_kept`` its
-    linear scale-up to the full corpus.  A sample has fewer pairs in a decade,
-    so each holds a larger share of the decade's score sum; the relative
-    threshold is raised to match.
+    All lines of a pair are sampled together, by a hash, so its own counts are exact.  Only the rest of its words'
+    counts, the corpus total and the decades' score sums are scaled up.  ``sampled_kept`` counts kept pairs in
+    the sample and ``estimated_kept`` scales that to the full corpus.
     """
-    sample = corpus_lines(spark, folder).sample(fraction=fraction, seed=seed)
-    kept = pipeline.extract_collocations(
-        parse_lines(sample), min_npmi, scores.check_threshold(min_rel_npmi, "min_rel_npmi") / fraction, stop_words=stop_words(spark, folder)
-    )
+    parsed = parse_lines(corpus_lines(spark, folder))
+    place = F.pmod(F.xxhash64(F.rtrim("ngram"), F.lit(seed)), F.lit(1_000_000))
+    valid = records.valid_bigrams(parsed.filter(place < fraction * 1_000_000), stop_words(spark, folder))
+    sample = runtime.cut_lineage(counts.pair_counts(valid))
+    stats = scores.sampled_statistics(counts.pair_statistics(sample), fraction)
+    shares = scores.with_relative_npmi(runtime.cut_lineage(scores.score_npmi(stats)))
+    # The full corpus has a score sum larger by 1 / fraction, so shares are smaller.
+    kept = scores.select_collocations(shares, min_npmi, scores.check_threshold(min_rel_npmi, "min_rel_npmi") / fraction)
     return kept.groupBy("decade").agg(F.count(F.lit(1)).alias("sampled_kept")).select(
         "decade",
         "sampled_kept",

@@ -92,11 +92,12 @@ def test_sample_of_everything_equals_the_full_run(spark, sf001):
     assert dict(got.estimated_kept) == dict(kept)
 
 
-def test_sampled_estimate_is_near_the_exact_number(spark, sf001):
+def test_sampled_estimate_is_near_the_exact_number_in_each_decade(spark, sf001):
     folder = sf001.replace("sf0.01", "sf0.1")
-    exact = J.extract_collocations_from_lines(spark, folder).count()
-    estimate = J.sampled_kept_estimate(spark, folder, fraction=0.2).agg({"estimated_kept": "sum"}).first()[0]
-    assert exact / 1.5 < estimate < exact * 1.5
+    exact = {r.decade: r["count"] for r in J.extract_collocations_from_lines(spark, folder).groupBy("decade").count().collect()}
+    estimate = {r.decade: r.estimated_kept for r in J.sampled_kept_estimate(spark, folder, fraction=0.2).collect()}
+    large = {d: n for d, n in exact.items() if n >= 100}
+    assert len(large) >= 5 and all(n / 1.5 < estimate.get(d, 0) < n * 1.5 for d, n in large.items())
 
 
 # Lines corrupted on purpose for the test.
