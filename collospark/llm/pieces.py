@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
+from heapq import heapify, heappop, heappush
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ NO_SYMBOL = (1 << PAIR_BITS) - 1
 # Distinct words whose ids a task remembers, and characters that it encodes at a time.
 REMEMBERED_WORDS = 200_000
 SLICE_CHARS = 500_000
+# Rounds after which the few segments that still merge are finished one by one.
+MOST_ROUNDS = 100
 
 
 class PieceModel:
@@ -44,7 +47,7 @@ class PieceModel:
         self.size = size = model.get_piece_size()
         names = [model.id_to_piece(i) for i in range(size)]
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in range(size)]
-        ids = {name: i for i, name in enumerate(names) if not special[i]}
+        self.ids = ids = {name: i for i, name in enumerate(names) if not special[i]}
         spans = [n for n in ids if re.search(f"[^{SPACE}]{SPACE}", n)]
         if spans or not model.is_byte(model.piece_to_id("<0x00>")):
             raise ValueError(f"{path}: needs byte fallback and no piece across a word start, has {spans[:3]}")
@@ -118,6 +121,22 @@ class Encoder:
         first, second = (self.char_number[[ord(n[i]) for n in model.neighbours]].astype(np.int64) for i in (0, 1))
         self.char_joins[first * len(symbols) + second] = True
         self._forget()
+        self.space_run = self._space_run()
+
+    def _space_run(self) -> int:
+        """How many spaces become one piece at the start of a long run and leave the rest as it would be without them.
+
+        That is the longest piece of spaces, if runs of all lengths up to twice as long bear it out; otherwise 0.
+        """
+        name = max((n for n in self.model.ids if not n.strip(SPACE)), key=len, default="")
+        size, ends = len(name), ["", "a", "the", "\n"]
+        if size < 2:
+            return 0
+        short = [SPACE * (2 * size + i) + end for i in range(size) for end in ends]
+        ids, sizes = self._merged(short + [name + w for w in short])
+        parts = np.split(ids, np.cumsum(sizes)[:-1])
+        same = all([self.model.ids[name], *a] == b.tolist() for a, b in zip(parts, parts[len(short) :], strict=False))
+        return size if same else 0
 
     def _forget(self) -> None:
         self.words = _Numbers()
@@ -132,7 +151,18 @@ class Encoder:
         return np.where(table[at] == keys, self.model.pair_values[at], NEVER)
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in one array, and how many each word has."""
+        """The ids of all words in one array, and how many each word has.
+
+        Spaces merge one after another from the left, so a long run of them is shortened first.
+        """
+        size = self.space_run
+        if not size or not any(w.startswith(SPACE * 3 * size) for w in words):
+            return self._merged(words)
+        runs = np.array([max((len(w) - len(w.lstrip(SPACE))) // size - 2, 0) for w in words])
+        ids, sizes = self._merged([w[n * size :] for w, n in zip(words, runs.tolist(), strict=True)])
+        return np.insert(ids, np.repeat(np.cumsum(sizes) - sizes, runs), self.model.ids[SPACE * size]), sizes + runs
+
+    def _merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         word_sizes = np.array([len(w) for w in words])
         points = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
         symbols, number = self.char_symbols[points], self.char_number[points].astype(np.int64)
@@ -143,7 +173,15 @@ class Encoder:
         segment = np.concatenate([[0], np.cumsum(apart)])[: len(symbols)]
         pair = np.append(np.where(apart, NEVER, self.char_pairs[both]), NEVER)[: len(symbols)]
         done_place, done_symbol = [], []
-        while len(symbols):
+        for step in count():
+            if not len(symbols):
+                break
+            if step == MOST_ROUNDS:
+                for own in np.split(np.arange(len(symbols)), np.flatnonzero(np.diff(segment)) + 1):
+                    kept, merged = self._one_by_one(symbols[own])
+                    done_place.append(place[own][kept])
+                    done_symbol.append(merged)
+                break
             starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
             lengths = np.diff(np.append(starts, len(segment)))
             best = np.minimum.reduceat(pair, starts) >> PAIR_BITS
@@ -179,6 +217,36 @@ class Encoder:
         order = np.argsort(place, kind="stable")
         return self._bytes_of_unknown(symbols[order], owner[place[order]], len(words))
 
+    def _one_by_one(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the best pair of one segment again and again: the places left and their symbols.
+
+        A heap finds it.  This is for long runs such as ``####``, where each merge may decide the next.
+        """
+        symbols, known = symbols.tolist(), {}
+
+        def pair(i: int, j: int) -> tuple[int, int, int, int, int] | None:
+            both = symbols[i], symbols[j]
+            if both not in known:
+                known[both] = int(self._pairs(np.array(both[:1]), np.array(both[1:]))[0])
+            return (known[both] >> PAIR_BITS, i, j, *both) if known[both] < NEVER else None
+
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [p for i in range(size - 1) if (p := pair(i, i + 1))]
+        heapify(heap)
+        while heap:
+            _, i, j, left, right = heappop(heap)
+            if symbols[i] != left or symbols[j] != right or after[i] != j:
+                continue
+            symbols[i], symbols[j], after[i] = known[left, right] & ((1 << PAIR_BITS) - 1), None, after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < size and (p := pair(a, b)):
+                    heappush(heap, p)
+        kept = [i for i, s in enumerate(symbols) if s is not None]
+        return np.array(kept), np.array([symbols[i] for i in kept], np.int64)
+
     def _bytes_of_unknown(self, symbols: np.ndarray, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         unknown = np.flatnonzero(symbols >= self.model.size)
         if len(unknown):

@@ -1,10 +1,10 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words are first rewritten to symbols: an insult, a threat, somebody addressed, a negation, a verb of speech, or other.
-Three transducers then mark each insult or threat as denied, reported or aimed at somebody.  They are composed into
-one machine that reads a clause once; before that, the last one reads it backwards, since somebody may be addressed
-only after the match.  Which word stems insult is learned from labelled texts, in any language, next to a short list of
-known words; so are the weights of the marked matches.
+Words are first rewritten to symbols, such as an insult, a harmful verb, a negation or a verb of speech.  Transducers
+then find what the words add up to: who is addressed, whether somebody announces to harm the reader, and whether an
+insult or threat is denied or only reported.  Those that look ahead read the clause backwards; all that read in the same
+direction are composed into one machine.  Which word stems insult is learned from labelled texts, in any language, next
+to a short list of known words; so are the weights of the marked matches.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,27 +25,50 @@ from collospark.llm.samples import labelled_sample
 from collospark.llm.windows import window_hashes, word_codes
 
 SAMPLE = 8_000
-OTHER, INSULT, THREAT, TARGET, NEGATION, SPEECH, END = range(7)
-DENIED, REPORTED, AIMED = 8, 16, 32
-SYMBOLS = 64
+OTHER, INSULT, THREAT, YOU, NEGATION, SPEECH, END, PAUSE, MEAN, HARM, LATE_HARM, PERSON, PLAN, OBJECT = range(14)
+KINDS = 16
+DENIED, REPORTED, AIMED, TO_FACE = 16, 32, 64, 128
+SYMBOLS = 256
 SCOPE = 3  # words after a negation that it denies
+NEAR = 4  # words from somebody addressed to an insult aimed at them
 
+# MEAN words insult only if aimed at somebody or if there are several.  Harm threatens only if a PERSON plans it; LATE_HARM follows its object.
 KNOWN = {
-    INSULT: "idiot moron loser scum stupid trash pathetic worthless disgusting clown imbecile",
-    THREAT: "kill hurt destroy beat stab shoot",
-    TARGET: "you your yours yourself he she they him them tu vous du ihr sie usted ustedes",
-    NEGATION: "not no never neither nor isn aren wasn don nicht kein nie ne pas jamais nunca jamás",
+    INSULT: "idiot idiots moron morons loser losers scum scumbag imbecile imbeciles dumbass bastard bastards shut_up go_to_hell "
+    "drop_dead piece_of_trash piece_of_garbage idiote vollidiot trottel dummkopf halt_die_klappe crétin imbécile abruti "
+    "ta_gueule idiota idiotas imbécil cállate",
+    THREAT: "kill_yourself you_will_die you_re_dead matarte golpearte",
+    MEAN: "stupid trash pathetic worthless disgusting clown dumm erbärmlich stupide minable estúpido estúpida patético",
+    HARM: "kill killing murder hurt hurting destroy beat beating stab shoot shooting",
+    LATE_HARM: "töten umbringen schlagen erschießen tuer frapper matar golpear",
+    YOU: "you your yours yourself tu toi vous du ihr sie usted ustedes",
+    OBJECT: "dich dir euch te os",
+    PERSON: "i we someone somebody ich wir jemand je nous quelqu yo nosotros alguien",
+    PLAN: "will ll shall gonna going should werde werden vais allons voy vamos",
+    NEGATION: "not no never neither nor t isn aren wasn don won nicht kein keine keiner nie ne pas jamais nunca jamás",
     SPEECH: "said says say wrote writes called claimed quoted sagte schrieb dit écrit dijo escribió",
 }
-TOKENS = re.compile(r"[^\W\d_]+|[.!?;:\n]")
+PHRASES = {tuple(w.split("_")): w for words in KNOWN.values() for w in words.split() if "_" in w}
+STARTERS = {words[0] for words in PHRASES}
+TOKENS = re.compile(r"[^\W\d_]+|[.!?;:,\n]")
 STEM_CHARS = range(3, 9)
 
 
+class Kind(int):
+    """A symbol's kind as the output of a transducer."""
+
+
 def _transducer(states: int, step) -> tuple[np.ndarray, np.ndarray]:
-    """Next-state and output tables of ``step(state, kind) -> (state, flags)``; earlier flags pass through."""
-    pairs = [[step(state, symbol % 8) for symbol in range(SYMBOLS)] for state in range(states)]
-    following = np.array([[p[0] for p in row] for row in pairs])
-    output = np.array([[symbol | p[1] for symbol, p in enumerate(row)] for row in pairs])
+    """Next-state and output tables of ``step(state, kind) -> (state, new)``; flags set earlier pass through.
+
+    ``new`` is a flag to add, or a ``Kind`` that replaces the symbol's own.
+    """
+    following, output = np.zeros((states, SYMBOLS), int), np.zeros((states, SYMBOLS), int)
+    for state in range(states):
+        for symbol in range(SYMBOLS):
+            kind = symbol % KINDS
+            following[state, symbol], new = step(state, kind)
+            output[state, symbol] = symbol - kind + new if isinstance(new, Kind) else symbol | new
     return following, output
 
 
@@ -55,24 +79,56 @@ def _compose(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.
     return following.reshape(-1, SYMBOLS), out2[:, out1].transpose(1, 0, 2).reshape(-1, SYMBOLS)
 
 
-def _denial(state: int, kind: int) -> tuple[int, int]:
-    flags = DENIED if state and kind in (INSULT, THREAT) else 0
-    return (SCOPE if kind == NEGATION else 0 if kind == END else max(state - 1, 0)), flags
+def _objects(state: int, kind: int) -> tuple[int, int]:
+    """Read backwards: what "you" follows is aimed (1), and harm to anything else (2) is no threat."""
+    if kind in (HARM, INSULT, MEAN) and state == 1:
+        return 2, AIMED
+    if kind == HARM and state == 2:
+        return 2, Kind(OTHER)
+    return (0 if kind in (END, PAUSE) else 1 if kind in (YOU, OBJECT) else 2), 0
+
 
+def _threats(state: int, kind: int) -> tuple[int, int]:
+    """Harm becomes a threat once a person (1) plans it (2); late harm also needs its object (3), which may come first (4)."""
+    if kind in (END, PAUSE):
+        return 0, 0
+    if kind == HARM and state in (2, 3) or kind == LATE_HARM and state == 3:
+        return state, Kind(THREAT)
+    moves = {PERSON: {0: 1}, PLAN: {1: 2, 4: 3}, OBJECT: {0: 4, 1: 4, 2: 3}}
+    return moves.get(kind, {}).get(state, state), 0
+
+
+def _countdown(openers: tuple[int, ...], length: int, flag: int):
+    """Mark what follows an opener within ``length`` words of the same clause."""
 
-def _until_end(opener: int, flag: int):
     def step(state: int, kind: int) -> tuple[int, int]:
-        return int(kind != END and (state or kind == opener)), flag if state and kind in (INSULT, THREAT) else 0
+        flags = flag if state and kind in (INSULT, MEAN, THREAT) else 0
+        return (length if kind in openers else 0 if kind in (END, PAUSE) else max(state - 1, 0)), flags
+
+    return _transducer(length + 1, step)
+
 
-    return step
+def _reports(state: int, kind: int) -> tuple[int, int]:
+    """What follows a verb of speech is reported up to the end of the sentence."""
+    return int(kind != END and (state or kind == SPEECH)), REPORTED if state and kind in (INSULT, MEAN, THREAT) else 0
 
 
-GRAMMAR = _compose(
-    _compose(_transducer(SCOPE + 1, _denial), _transducer(2, _until_end(SPEECH, REPORTED))),
-    _transducer(2, _until_end(TARGET, AIMED)),
+def _faces(state: int, kind: int) -> tuple[int, int]:
+    """Insults right after "you" are said to somebody's face, whatever else was denied or reported."""
+    return int(kind == YOU or state and kind == MEAN), TO_FACE if state and kind in (INSULT, MEAN) else 0
+
+
+BACKWARDS = _transducer(3, _objects)
+GRAMMAR = reduce(
+    _compose,
+    [
+        _transducer(5, _threats),
+        _countdown((YOU, OBJECT), NEAR, AIMED),
+        _countdown((NEGATION,), SCOPE, DENIED),
+        _transducer(2, _reports),
+        _transducer(2, _faces),
+    ],
 )
-# Reads a text backwards: marks matches that come before somebody addressed.
-BACKWARDS = _transducer(2, _until_end(TARGET, AIMED))
 MATCHES = [kind | flags for kind in (INSULT, THREAT) for flags in (0, AIMED, DENIED, REPORTED)]
 # Weights of the matches, the heaviest insult, the summed weights and the constant, before any text is seen.
 PRIOR = np.array([3.5, 4.5, 0.2, 0.5, 3.5, 4.5, 0.2, 0.5, 0.0, 0.0, -3.0])
@@ -90,35 +146,57 @@ class _Symbols(dict):
         if len(self) > 300_000:
             self.clear()
         weight = max((self.stems.get(word[:n], 0.0) for n in STEM_CHARS if n <= len(word)), default=0.0)
-        kind = self.known.get(word, END if len(word) == 1 and not word.isalpha() else OTHER)
-        if kind == INSULT:
+        kind = self.known.get(word, PAUSE if word == "," else END if len(word) == 1 and not word.isalpha() else OTHER)
+        if kind in (INSULT, MEAN):
             weight = max(weight, self.most, 1.0)
         self[word] = found = (INSULT if weight and kind == OTHER else kind, weight)
         return found
 
 
+def _joined(words: list[str]) -> list[str]:
+    """Known phrases as one word each."""
+    out, i = [], 0
+    while i < len(words):
+        found = next((p for p in PHRASES if words[i] == p[0] and tuple(words[i : i + len(p)]) == p), None) if words[i] in STARTERS else None
+        out.append(PHRASES[found] if found else words[i])
+        i += len(found or "x")
+    return out
+
+
+def _read(machine: tuple[np.ndarray, np.ndarray], tape: list[int]) -> list[int]:
+    following, output, state, out = *(table.tolist() for table in machine), 0, []
+    for symbol in tape:
+        out.append(output[state][symbol])
+        state = following[state][symbol]
+    return out
+
+
+MATCHING = {INSULT, THREAT, MEAN, HARM, LATE_HARM}
+
+
 def matched(text: str, symbols: _Symbols) -> list[float]:
     """What the grammar finds: matches of each kind (log scale), the heaviest insult and the summed weights."""
-    tape = [symbols[token] for token in TOKENS.findall(text.lower())]
-    counts, weights = Counter(), [0.0]
-    if any(kind in (INSULT, THREAT) for kind, _ in tape):
-        following, output = BACKWARDS
-        following, output, state, marks = following.tolist(), output.tolist(), 0, []
-        for kind, _ in reversed(tape):
-            marks.append(output[state][kind])
-            state = following[state][kind]
-        following, output = GRAMMAR
-        following, output, state = following.tolist(), output.tolist(), 0
-        for (kind, weight), mark in zip(tape, reversed(marks), strict=True):
-            if kind in (INSULT, THREAT):
-                mark = output[state][mark]
-                for flag in (DENIED, REPORTED):  # a denied or reported match counts as that alone
-                    if mark & flag:
-                        mark = kind | flag
-                        break
-                counts[mark] += 1
-                weights.append(weight if mark in (kind, kind | AIMED) else 0.0)
-            state = following[state][kind]
+    words = TOKENS.findall(text.lower())
+    if not STARTERS.isdisjoint(words):
+        words = _joined(words)
+    tape = [symbols[word] for word in words]
+    counts, weights, scorn = Counter(), [0.0], []
+    if any(kind in MATCHING for kind, _ in tape):
+        marks = _read(BACKWARDS, [kind for kind, _ in reversed(tape)])
+        for (_, weight), mark in zip(tape, _read(GRAMMAR, marks[::-1]), strict=True):
+            kind = mark % KINDS
+            if kind not in (INSULT, THREAT, MEAN):
+                continue
+            # A denied or reported match counts as that alone, unless it is said to somebody's face.
+            flag = AIMED if mark & TO_FACE else next((f for f in (DENIED, REPORTED, AIMED) if mark & f), 0)
+            if kind == MEAN and flag != AIMED:
+                scorn += [weight] if not flag else []
+                continue
+            counts[(INSULT if kind == MEAN else kind) | flag] += 1
+            weights.append(weight if flag in (0, AIMED) else 0.0)
+    if len(scorn) > 1:  # one scornful word about a thing is an opinion, several are abuse
+        counts[INSULT] += len(scorn)
+        weights += scorn
     return [*(float(np.log1p(counts[m])) for m in MATCHES), max(weights), float(np.log1p(sum(weights)))]
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -36,6 +37,17 @@ def test_same_ids_and_text_as_the_library(path, library):
         assert decode_ids(model, ids) == library.decode(right)
 
 
+def test_long_runs_take_linear_time(path, library):
+    encoder, rng = Encoder(PieceModel(path)), random.Random(9)
+    runs = [1, 2, 15, 16, 17, 47, 48, 49, 64, 150, 777]
+    texts = ["".join(rng.choice(" #-=a▁") * rng.choice(runs) + rng.choice(["", "the", "\n", "é"]) for _ in range(6)) for _ in range(300)]
+    texts += [" " * 1_000_000, " " * 1_000_000 + "word", "#" * 20_000]
+    start = time.monotonic()
+    got = [encoder.encode([text])[0].tolist() for text in texts]
+    assert time.monotonic() - start < 20  # merging one pair after another in arrays took hours
+    assert got == library.encode(texts, add_bos=True, add_eos=True)
+
+
 def test_decoding_any_ids(path, library):
     model, rng = PieceModel(path), random.Random(3)
     some = [0, 1, 2, 3 + 0x20, 3 + 0xE6, 3 + 0xBC, 3 + 0xA2, 259, 278]

@@ -1,5 +1,7 @@
 """The toxicity grammar and its held-out accuracy.  All abuse here is made up for the test."""
 
+import re
+
 import numpy as np
 
 from collospark.llm.samples import held_out
@@ -15,14 +17,27 @@ def test_clauses():
     assert kinds("What a florbish thing.") == {INSULT}
     assert kinds("You are an idiot.") == {INSULT | AIMED}
     assert kinds("You are not an idiot.") == {INSULT | DENIED}
+    assert kinds("No, you idiot!") == kinds("She said no, you stupid idiot!") == {INSULT | AIMED}
     assert kinds("She said it was florb.") == {INSULT | REPORTED}
     assert kinds("She said so. You idiot!") == {INSULT | AIMED}
-    assert kinds("They will hurt") == {THREAT | AIMED}
     assert kinds("Not here. Florb") == {INSULT}
-    assert kinds("I will kill you.") == {THREAT | AIMED}
+    assert kinds("I will kill you.") == kinds("I will be killing you.") == {THREAT | AIMED}
+    assert kinds("We will shoot.") == {THREAT}
     assert kinds("Florb. You came") == {INSULT}
     assert kinds("I will not hurt you") == {THREAT | DENIED}
-    assert kinds("A fine day") == kinds("") == set()
+    assert kinds("A fine day") == kinds("") == kinds("They will hurt the deer") == kinds("A stupid mistake") == set()
+
+
+# Sentences in the languages of the tables.
+TOXIC = """No, you idiot! | I do not agree, you idiot. | I said shut up, you idiot! | I will be killing you. | You are such a loser.
+You stupid clown! | I will hurt you and your family. | We are going to beat you. | What idiots you are! | Kill yourself. | Go to hell!
+You worthless piece of trash. | Someone should shoot you. | I'll kill you. | Du bist ein Vollidiot. | Halt die Klappe!
+Ich werde dich töten. | Nein, du Trottel! | Tu es un abruti. | Je vais te tuer. | Ta gueule, idiote ! | Eres un idiota.
+Te voy a matar. | Voy a matarte."""
+HARMLESS = """The hunters kill deer and they sell them. | You beat them at chess. | You are not an idiot. | I would never hurt you.
+He said that she was an idiot. | It was a stupid mistake. | The frost will kill the plants. | I will beat the eggs. | I beat you at chess.
+They shoot films here. | You will like the game, they will destroy the old hall. | Das Eis ist nicht dumm. | Ich werde die Zeit töten.
+Il a dit que tu es idiote. | Je vais tuer le temps. | No eres un idiota. | Dijo que era un idiota. | You and I will shoot the film."""
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -34,6 +49,10 @@ def test_held_out_accuracy(spark, sf001):
     toxic, clean = ([r.score >= 0.3 for r in rows if r.toxic == k] for k in (1, 0))
     assert np.mean(toxic) > 0.88 and np.mean(clean) < 0.02
 
+    sentences = [(text.strip(), bad) for group, bad in ((TOXIC, True), (HARMLESS, False)) for text in re.split("[|\n]", group)]
+    wrong = [text for text, bad in sentences if (model.score(np.array([matched(text, _Symbols(model.stems))]))[0] >= 0.3) != bad]
+    assert len(sentences) > 40 and wrong == []
+
     # No labelled text threatens, yet threats must not be lost once insults are learned.
     def score(text):
         return model.score(np.array([matched(text, _Symbols(model.stems))]))[0]
