@@ -19,6 +19,9 @@ SKETCH_BITS = 12
 # Lines within this many standard errors of the threshold are counted exactly.
 MARGIN = 5
 INK = r"(?U)[^\s\p{Cf}]"  # neither white space of any script nor invisible
+BLANK = " \t\n\x0b\x0c\r\xa0\u3000\u200b\ufeff"
+# Lines of fewer words and characters are short: "Read more", but also "else:" or "Yes."
+SHORT_WORDS, SHORT_CHARS = 5, 30
 
 
 def _text() -> Column:
@@ -26,12 +29,22 @@ def _text() -> Column:
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per line that is not blank: ``key`` tells documents apart, ``place`` counts lines, ``line`` is a hash."""
+    """One row per line that may be boilerplate: ``key`` tells documents apart, ``place`` counts lines, ``line`` is a hash.
+
+    Short lines are common within ordinary texts, so they only count where page furniture stands: as the first or last of
+    several lines, and not indented.
+    """
     site_hash = F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("")), F.col(site).isNull())
     key = F.xxhash64("doc_id", _text())
-    rows = docs.select("doc_id", site_hash.alias("site"), key.alias("key"), F.posexplode(F.split(_text(), "\n")))
-    line = F.xxhash64(F.btrim("col", F.lit(" \t\x0b\x0c\r")))
-    return rows.filter(F.col("col").rlike(INK)).select("doc_id", "site", "key", F.col("pos").alias("place"), line.alias("line"))
+    last = F.size(F.split(F.rtrim(_text(), F.lit(BLANK)), "\n")) - 1
+    first = F.size(F.split(_text(), "\n")) - F.size(F.split(F.ltrim(_text(), F.lit(BLANK)), "\n"))
+    ends = F.when(first < last, F.array(first, last)).otherwise(F.array().cast("array<int>"))
+    rows = docs.select("doc_id", site_hash.alias("site"), key.alias("key"), ends.alias("ends"), F.posexplode(F.split(_text(), "\n")))
+    bare = F.btrim("col", F.lit(" \t\x0b\x0c\r"))
+    long = (F.char_length(bare) >= SHORT_CHARS) | (F.size(F.split(bare, r"\s+")) >= SHORT_WORDS)
+    furniture = F.array_contains("ends", F.col("pos")) & ~F.col("col").rlike(r"\A[ \t]")
+    rows = rows.filter((long | furniture) & F.col("col").rlike(INK))
+    return rows.select("doc_id", "site", "key", F.col("pos").alias("place"), F.xxhash64(bare).alias("line"))
 
 
 def boilerplate_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
@@ -64,9 +77,10 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     """Remove lines found on at least ``min_sites`` sites from all documents but the first that has them.
 
     Keeps the rows and columns of ``docs``; only ``text`` changes, and ``count_as`` names an added column with the
-    number of lines removed.  A line's first place, by ``doc_id`` and then position, keeps it, so nothing is lost
-    altogether.  Lines are compared without surrounding white space.  However short a line is, its sites alone
-    decide, as "Read more" is boilerplate and some scripts put no spaces between words; only blank lines always stay.
+    number of lines removed, in place of a column of that name.  A line's first place, by ``doc_id`` and then position, keeps it, so nothing is lost
+    altogether.  Lines are compared without surrounding white space.  Short lines go only from the start or end of a
+    text and are counted only there, so a "Read more" footer goes, while code and dialogue that many sites have stay
+    whole.  Blank lines always stay.
     A null site counts as one site, a null text stays null, and a text may end up empty.  Rows that repeat a document
     keep or lose the same lines.
     """
@@ -83,5 +97,6 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     kept = [
         _without(F.col("row.text").cast("string"), F.col("places")).alias(c) if c == "text" else F.col(f"row.`{c}`")
         for c in docs.columns
+        if c != count_as
     ]
     return rows.select(*kept, *([F.greatest(F.size("places"), F.lit(0)).alias(count_as)] if count_as else []))
