@@ -22,11 +22,11 @@ from collospark.llm.joins import lookup
 from collospark.llm.windows import scrambled, slices
 
 LONGEST = 5
-SLICE_BYTES = 4_000_000
-REMEMBERED_WORDS = 200_000
+SLICE_BYTES = 1_000_000
+REMEMBERED_WORDS = 100_000
 SHARD_PHRASES = 200_000
 # Buckets have numbers of so many bits.  A task keeps one bit for each value of the last of them.
-BUCKET_BITS, FILTER_BITS = 40, 27
+BUCKET_BITS, FILTER_BITS = 40, 25
 # Capitals become small, a dot stands for everything that ends a piece, and a space for a tab.
 TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 KEY = ["lang", "phrase"]
