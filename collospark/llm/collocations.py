@@ -9,12 +9,13 @@ after another, in which numpy moves the states of all text positions one word fu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collospark import runtime
@@ -25,6 +26,7 @@ LONGEST = 5
 SLICE_BYTES = 1_000_000
 REMEMBERED_WORDS = 100_000
 SHARD_PHRASES = 200_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Buckets have numbers of so many bits.  A task keeps one bit for each value of the last of them.
 BUCKET_BITS, FILTER_BITS = 40, 25
 # Capitals become small, a dot stands for everything that ends a piece, and a space for a tab.
@@ -74,6 +76,17 @@ def _coded(docs: DataFrame) -> DataFrame:
     return runtime.cut_lineage(rows.mapInArrow(encode, "lang string, codes binary, n bigint, words array<string>, new array<bigint>"))
 
 
+@contextmanager
+def _few_rows_per_batch(spark: SparkSession) -> Iterator[None]:
+    """Hand coded texts to Python a few at a time, since each row is large; the session's setting is put back."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "8")
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def _flat(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
     for lang, raw in zip(batch["lang"].to_pylist(), batch["codes"], strict=True):
         yield lang, np.frombuffer(raw.as_buffer(), np.uint64)
@@ -249,10 +262,11 @@ def mine_collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> Da
     A null language is ``und`` and a null text is empty.  Repeated rows count each time; without words there are no rows.
     """
     coded = _coded(docs)
-    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    for size in range(1, LONGEST + 1):
-        bits = _frequent_buckets(coded, least, bits, size)
-    found = runtime.cut_lineage(_frequencies(coded, *_candidates(coded, bits)).filter(F.col("f") >= least))
+    with _few_rows_per_batch(docs.sparkSession):
+        bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+        for size in range(1, LONGEST + 1):
+            bits = _frequent_buckets(coded, least, bits, size)
+        found = runtime.cut_lineage(_frequencies(coded, *_candidates(coded, bits)).filter(F.col("f") >= least))
 
     size, first = F.size("phrase"), F.col("k")
     cuts = found.filter(size > 1).select(*KEY, F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
