@@ -148,9 +148,9 @@ def _candidates(coded: DataFrame, bits: np.ndarray) -> tuple[DataFrame, int]:
 
 
 class PhraseTrie:
-    """A trie in two arrays: the child of state ``s`` by letter ``c`` is ``base[s] + c`` if ``check`` names ``s`` there.
+    """A trie in shared arrays: the child of node ``n`` by letter ``c`` is in slot ``base[n] + c`` if ``owner`` names ``n`` there.
 
-    ``keys`` are sequences of 64-bit codes; ``ends[i]`` is the state in which ``keys[i]`` ends.
+    ``keys`` are sequences of 64-bit codes; ``ends[i]`` is the node in which ``keys[i]`` ends.
     """
 
     def __init__(self, keys: list[np.ndarray]):
@@ -166,44 +166,47 @@ class PhraseTrie:
                     children.append({})
                 node = children[node][letter]
             ends.append(node)
+        self.ends = np.array(ends, np.int64)
+        self._place(children, np.random.default_rng(0))
+
+    def _place(self, children: list[dict[int, int]], numbers: np.random.Generator) -> None:
+        """Give each node a base at which the slots of all its children are free, nodes with the most children first."""
         most = len(self.alphabet)
-        self.base, self.check = np.zeros(len(children), np.int64), np.full(len(children) + most, -1)
-        state, free = np.zeros(len(children), np.int64), 1
-        for node, own in enumerate(children):  # a parent always comes before its children
-            if not own:
-                continue
-            taken = np.array(sorted(own))
-            while self.check[free] >= 0:
-                free += 1
-            base = max(free - int(taken[0]), 0)
-            while True:
-                if base + most > len(self.check):
-                    self.check = np.append(self.check, np.full(len(self.check), -1))
-                if (self.check[base + taken] < 0).all():
+        self.base = np.zeros(len(children), np.int64)
+        self.owner = np.full(3 * (len(children) + most), -1)
+        families = sorted((n for n, own in enumerate(children) if len(own) > 1), key=lambda n: (-len(children[n]), n))
+        for node in families:
+            own, base = np.array(list(children[node])), None
+            for _ in range(30):
+                tries = numbers.integers(0, len(self.owner) - most, 64)
+                fits = np.flatnonzero((self.owner[tries[:, None] + own[:8]] < 0).all(axis=1))
+                base = next((t for t in tries[fits].tolist() if (self.owner[t + own] < 0).all()), None)
+                if base is not None:
                     break
-                base += 1
-            self.check[base + taken] = state[node]
-            for letter, child in own.items():
-                state[child] = base + letter
-            if len(self.base) < len(self.check):
-                self.base = np.append(self.base, np.zeros(len(self.check) - len(self.base), np.int64))
-            self.base[state[node]] = base
-        self.check = np.append(self.check, np.full(most, -1))
-        self.ends = state[ends]
+            if base is None:
+                base, self.owner = len(self.owner), np.append(self.owner, np.full(most, -1))
+            self.base[node], self.owner[base + own] = base, node
+        only = np.array([(n, *own) for n, own in enumerate(children) if len(own) == 1], np.int64).reshape(-1, 2)
+        free = most + np.flatnonzero(self.owner[most:] < 0)[: len(only)]
+        self.base[only[:, 0]], self.owner[free] = free - only[:, 1], only[:, 0]
+        self.owner = np.append(self.owner, np.full(most, -1))
+        self.child = np.zeros(len(self.owner), np.int64)
+        links = np.array([(n, c, child) for n, own in enumerate(children) for c, child in own.items()], np.int64).reshape(-1, 3)
+        self.child[self.base[links[:, 0]] + links[:, 1]] = links[:, 2]
 
     def count(self, codes: np.ndarray) -> np.ndarray:
         """How often each key stands in ``codes``, overlaps included."""
         at = np.minimum(np.searchsorted(self.alphabet, codes), len(self.alphabet) - 1)
         letters = np.where(self.alphabet[at] == codes, at, 0)
-        total = np.zeros(len(self.check), np.int64)
+        total = np.zeros(len(self.base), np.int64)
         places = np.flatnonzero(letters)
-        states = np.zeros(len(places), np.int64)
+        nodes = np.zeros(len(places), np.int64)
         while len(places):
-            following = self.base[states] + letters[places]
-            alive = (self.check[following] == states) & (letters[places] > 0)
-            places, states = places[alive] + 1, following[alive]
-            total += np.bincount(states, minlength=len(total))
-            places, states = places[places < len(letters)], states[places < len(letters)]
+            slots = self.base[nodes] + letters[places]
+            alive = (self.owner[slots] == nodes) & (letters[places] > 0)
+            places, nodes = places[alive] + 1, self.child[slots[alive]]
+            total += np.bincount(nodes, minlength=len(total))
+            places, nodes = places[places < len(letters)], nodes[places < len(letters)]
         return total[self.ends]
 
 
