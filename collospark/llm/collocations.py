@@ -247,7 +247,7 @@ def _spelled(phrases: DataFrame, coded: DataFrame) -> DataFrame:
     """Replace the word codes of ``phrase`` by the words, joined by spaces."""
     parts = phrases.select("lang", F.col("phrase").alias("codes"), F.posexplode("phrase").alias("place", "code"))
     words = coded.select(F.explode(F.arrays_zip("new", "words")).alias("x")).select(F.col("x.new").alias("code"), F.col("x.words").alias("word"))
-    words = words.join(parts.select("code").distinct(), "code", "left_semi").distinct()
+    words = words.distinct().join(parts.select("code").distinct(), "code", "left_semi")
     texts = lookup(parts, words, ["code"]).groupBy("lang", "codes").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
     texts = texts.select("lang", F.col("codes").alias("phrase"), F.array_join("words.word", " ").alias("text"))
     return phrases.join(texts, KEY).drop("phrase").withColumnRenamed("text", "phrase")
