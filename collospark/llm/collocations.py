@@ -29,6 +29,8 @@ SHARD_PHRASES = 200_000
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Buckets have numbers of so many bits.  A task keeps one bit for each value of the last of them.
 BUCKET_BITS, FILTER_BITS = 40, 25
+# Buckets are counted in parts that share all but so many bits.  Tasks add up so many buckets before they pass them on.
+PART_BITS, HELD_BUCKETS = 28, 2_000_000
 # Capitals become small, a dot stands for everything that ends a piece, and a space for a tab.
 TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 KEY = ["lang", "phrase"]
@@ -109,19 +111,77 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def _packed(buckets: np.ndarray) -> pa.RecordBatch:
+    """``part, n, steps, times``: the distinct buckets and how often each occurs, cut into parts of the bucket range.
+
+    Each part lists the distances between its sorted buckets, byte plane by byte plane, so that it compresses well.
+    """
+    found, times = np.unique(buckets, return_counts=True)
+    parts = found >> PART_BITS
+    starts = np.flatnonzero(np.diff(parts, prepend=-1))
+    steps = np.diff(found, prepend=0)
+    steps[starts] = found[starts] & ((1 << PART_BITS) - 1)
+    ends = np.append(starts[1:], len(found))
+    packed = [[_squeezed(v[a:b]) for a, b in zip(starts, ends, strict=True)] for v in (steps, times)]
+    arrays = [pa.array(parts[starts]), pa.array(ends - starts), *(pa.array(p, pa.binary()) for p in packed)]
+    return pa.RecordBatch.from_arrays(arrays, ["part", "n", "steps", "times"])
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueezed(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").reshape(-1).astype(np.int64)
+
+
+def _summed(found: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(np.concatenate(found), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(times), len(found)).astype(np.int64)
+
+
 def _frequent_buckets(coded: DataFrame, least: int, bits: np.ndarray, size: int) -> np.ndarray:
     """Add the buckets that ``least`` phrases of ``size`` words fall into."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
         for batch in batches:
             for lang, codes in _flat(batch):
                 for length, _, hashes in _possible(lang, codes, bits, size - 1, size):
                     if length == size:
-                        buckets, times = np.unique(_buckets(hashes), return_counts=True)
-                        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(times)], ["bucket", "times"])
+                        held.append(_buckets(hashes))
+                        total += len(hashes)
+                if total >= HELD_BUCKETS:
+                    yield _packed(np.concatenate(held))
+                    held, total = [], 0
+        if total:
+            yield _packed(np.concatenate(held))
 
-    found = coded.select("lang", "codes").mapInArrow(count, "bucket bigint, times bigint")
-    found = found.groupBy("bucket").agg(F.sum("times").alias("times")).filter(F.col("times") >= least)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, found, times, total = None, [], [], 0
+
+        def frequent() -> pa.RecordBatch:
+            buckets, sums = _summed(found, times)
+            return pa.RecordBatch.from_arrays([pa.array((part << PART_BITS) + buckets[sums >= least])], ["bucket"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if found and row["part"] != part:
+                    yield frequent()
+                    found, times, total = [], [], 0
+                part = row["part"]
+                found.append(np.cumsum(_unsqueezed(row["steps"], row["n"])))
+                times.append(_unsqueezed(row["times"], row["n"]))
+                total += row["n"]
+                if total >= HELD_BUCKETS:
+                    buckets, sums = _summed(found, times)
+                    found, times, total = [buckets], [sums], 0
+        if found:
+            yield frequent()
+
+    counted = coded.select("lang", "codes").mapInArrow(count, "part bigint, n bigint, steps binary, times binary")
+    found = counted.repartition("part").sortWithinPartitions("part").mapInArrow(add, "bucket bigint")
     cell = F.col("bucket").bitwiseAND((1 << FILTER_BITS) - 1)
     words = found.groupBy(F.shiftright(cell, 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bucket & 31 as int))")).alias("bits"))
     words = words.toPandas()
