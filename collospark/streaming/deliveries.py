@@ -117,7 +117,7 @@ def start_pair_counts(
         base, _ = _add_batch_counts(batch, batch_id, out_dir, words, token_pattern)
         _commit(batch.sparkSession, out_dir, batch_id, base)
 
-    return _start(deliveries.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return start_batches(deliveries.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 def current_pair_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def start_audit_counts(
         _commit(batch.sparkSession, f"{out_dir}/audit", batch_id, batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(each_batch)
-    return _start(writer, checkpoint, available_now)
+    return start_batches(writer, checkpoint, available_now)
 
 
 def current_audit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def start_collocations(
         kept.write.mode("overwrite").parquet(f"{out_dir}/collocations/batch={batch_id}")
         _commit(spark, out_dir, batch_id, base)
 
-    return _start(deliveries.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return start_batches(deliveries.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 def current_collocations(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -200,7 +200,8 @@ def current_collocations(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(KEPT_SCHEMA).parquet(f"{out_dir}/collocations/batch={latest[0]}")
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps its progress in ``checkpoint``; with ``available_now`` it ends with the files present."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
