@@ -20,7 +20,7 @@ from collospark import runtime
 from collospark.operators.joins import attach_totals
 from collospark.operators.scores import score_npmi
 
-MAX_ROUNDS = 20
+MAX_ROUNDS = 60
 # Another round follows while the last one explained so much more of the squared scores.
 MIN_GAIN = 0.005
 # Directions whose share of the strongest one is smaller are rounding errors.
