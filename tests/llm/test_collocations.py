@@ -70,3 +70,19 @@ def test_trie():
     counts = PhraseTrie([np.array(k, np.uint64) for k in keys]).count(text)
     plain = [sum(tuple(text[i : i + len(k)].tolist()) == k for i in range(len(text))) for k in keys]
     assert counts.tolist() == plain
+
+
+def test_texts_are_counted_in_one_pass(spark, monkeypatch):
+    """However many tries the phrases fill, they take no more Spark jobs."""
+    docs = spark.createDataFrame([(i, "en", f"w{i % 90} x{i % 70} y", "r", "p", 1) for i in range(2000)], SCHEMA)
+
+    def jobs(shard):
+        monkeypatch.setattr(collocations, "SHARD_PHRASES", shard)
+        spark.sparkContext.setJobGroup(f"phrases-{shard}", "")
+        try:
+            mine_collocations(docs, least=10).count()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"phrases-{shard}"))
+
+    assert jobs(20) == jobs(200_000) > 0
