@@ -94,11 +94,15 @@ def extract_collocations(
 
 
 def collocations_of_pairs(pairs: DataFrame, min_npmi, min_rel_npmi) -> DataFrame:
-    """Kept pairs of pair counts ``decade, w1, w2, c12``, however these were counted."""
-    check_threshold(min_npmi, "min_npmi")
+    """Kept pairs of pair counts ``decade, w1, w2, c12``, however these were counted.
+
+    Every score counts in its decade's sum, but only those that reach ``min_npmi`` are saved with their words.
+    """
+    least = check_threshold(min_npmi, "min_npmi")
     check_threshold(min_rel_npmi, "min_rel_npmi")
     stats = pair_statistics(runtime.cut_lineage(pairs))
-    scores = runtime.cut_lineage(score_npmi(stats).select("decade", "w1", "w2", "npmi"))
+    words = [F.when(F.col("npmi") >= F.lit(least), F.col(w)).alias(w) for w in ("w1", "w2")]
+    scores = runtime.cut_lineage(score_npmi(stats).select("decade", *words, "npmi"))
     return select_from_scores(scores, min_npmi, min_rel_npmi)
 
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from collospark import runtime
+from collospark.plans import pipeline
 from collospark.sources.documents import count_bigrams, pair_evidence, word_pairs
 
 
@@ -64,3 +68,16 @@ def test_word_pairs_and_their_evidence(spark):
     ]
     wanted = spark.createDataFrame([("red", "fox"), ("no", "pair")], "w1 string, w2 string")
     assert [tuple(r) for r in pair_evidence(found, wanted, ["w1", "w2"]).collect()] == [("red", "fox", 5, 2, 3, 2, 1)]
+
+
+def test_scores_below_the_threshold_are_saved_without_words(spark, monkeypatch):
+    """They only count in their decade's sum."""
+    saved, cut = [], runtime.cut_lineage
+    monkeypatch.setattr(runtime, "cut_lineage", lambda df: saved.append(cut(df)) or saved[-1])
+    pairs = [(1900, "a", "b", 9), (1900, "a", "c", 1), (1900, "d", "c", 9), (1900, "d", "b", 1)]
+    kept = pipeline.collocations_of_pairs(spark.createDataFrame(pairs, "decade int, w1 string, w2 string, c12 bigint"), 0.3, 0.0)
+    sums = saved[-1].agg(F.sum("npmi")).first()[0]
+    assert sorted((r.w1, r.w2, round(r.npmi / sums, 9)) for r in saved[-1].filter("w1 is not null").collect()) == sorted(
+        (r.w1, r.w2, round(r.rel_npmi, 9)) for r in kept.collect()
+    )
+    assert saved[-1].filter("w1 is null and w2 is null").count() == 2
