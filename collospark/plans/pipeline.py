@@ -301,8 +301,8 @@ def audit_totals(
     spark = records.sparkSession
     tally = runtime.cut_lineage(tally_corpus(records, stop_words, token_pattern))
     stats = pair_statistics(pairs_of(tally).select("decade", "w1", "w2", "c12"))
-    scores = runtime.cut_lineage(score_npmi(stats))
-    shares = with_relative_npmi(scores.select("decade", "w1", "w2", "npmi"))
+    scores = runtime.cut_lineage(score_npmi(stats).select("decade", "c12", "c1", "c2", "n", "npmi"))
+    shares = with_relative_npmi(scores.select("decade", "npmi"))
     return spark.range(1).select(
         line_totals(tally).select(F.struct("*")).scalar().alias("l"),
         sign_totals(scores).select(F.struct("*")).scalar().alias("s"),
