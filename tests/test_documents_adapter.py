@@ -81,3 +81,10 @@ def test_scores_below_the_threshold_are_saved_without_words(spark, monkeypatch):
         (r.w1, r.w2, round(r.rel_npmi, 9)) for r in kept.collect()
     )
     assert saved[-1].filter("w1 is null and w2 is null").count() == 2
+
+
+def test_pairs_are_built_in_generated_code(spark):
+    """Lambdas over arrays are interpreted, which takes longer than cutting the text into tokens."""
+    docs = spark.createDataFrame([(1950, "one two")], "year int, text string")
+    plan = count_bigrams(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "inline(" in plan and "lambda" not in plan
