@@ -46,6 +46,21 @@ def test_terms(spark):
     assert got == want and max(w for w, _, _ in want.values()) >= 4
 
 
+def test_only_frequent_neighbours_are_counted_again(spark, monkeypatch):
+    docs = [(i, f"rare{c} words stay behind{c}, machine learning model zoo{c}") for i, c in enumerate("abcdefghijklmnopqrst")]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    strong, read = terms._strong, []
+
+    def spy(stretches, *others):
+        read.append(sorted(tuple(r.words) for r in stretches.select("words").collect()))
+        return strong(stretches, *others)
+
+    monkeypatch.setattr(terms, "_strong", spy)
+    got = {r.term: r.occurrences for r in terms.multiword_terms(frame, 0.3, 5).collect()}
+    assert got == {w: n for w, (_, n, _) in slow_terms(docs, 0.3, 5, set()).items()}
+    assert read[0] == [("machine", "learning", "model"), ("words", "stay")]
+
+
 def test_no_terms(spark):
     assert terms.multiword_terms(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
