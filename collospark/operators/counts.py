@@ -90,7 +90,7 @@ def _save_marginals(pairs: DataFrame) -> tuple[DataFrame, int, DataFrame, int]:
         word_marginals(pairs)
         .observe(seen, F.count_if(position == 1).alias("firsts"), F.count_if(position == 2).alias("seconds"))
         .write.partitionBy("position")
-        .parquet(path)
+        .parquet(path, compression=runtime.TABLE_CODEC)
     )
     counts = seen.get
     firsts = _read_position(spark, path, 1).select("w1", F.col("total").alias("c1"), "rows")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from collospark import runtime
 from collospark.operators.counts import pair_statistics
 from collospark.operators.joins import attach_totals
 from collospark.operators.ordering import with_position
@@ -73,3 +76,17 @@ def test_positions_across_many_ranges(spark):
     expected = sorted(rows, key=lambda r: (r[0], -r[3], r[1], r[2]))
     assert [p for p, *_ in got] == list(range(1, 501))
     assert [(d, w) for _, d, w in got] == [(d, w) for d, w, _, _ in expected]
+
+
+def test_intermediate_tables_are_stored_small(spark):
+    """Saved pairs take clearly less room than in a table written with Spark's defaults."""
+    pairs = spark.range(50_000).selectExpr("concat('word', id % 997) w1", "concat('other', id % 4999) w2", "id % 7 c12")
+    plain = runtime.new_work_dir(spark, "plain")
+    pairs.write.parquet(plain)
+
+    def size(table):
+        return sum(Path(urlparse(f).path).stat().st_size for f in table.inputFiles())
+
+    for saved in (runtime.cut_lineage(pairs), runtime.save_counted(pairs)[0]):
+        assert size(saved) < 0.9 * size(spark.read.parquet(plain))
+        assert saved.count() == 50_000
