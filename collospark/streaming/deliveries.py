@@ -1,8 +1,8 @@
 """Keeping pair counts, audit totals and collocations current as deliveries of yearly counts arrive.
 
 Deliveries land as Parquet files of ``ngram, year, match_count, ...`` in one
-folder; ``read_deliveries`` streams them in arrival order, a few files per
-micro-batch.  Counts have no time window, so a row arriving days late counts
+folder; ``read_deliveries`` streams them in arrival order, a few files or all
+that have arrived per micro-batch.  Counts have no time window, so a row arriving days late counts
 like any other and no watermark drops it.
 
 Progress is kept in the query's checkpoint folder, and every table a batch
@@ -17,7 +17,8 @@ a stop and restart neither loses nor double-counts a row:
   checkpoint; each batch rewrites the current totals.
 * collocations: after each batch the pair statistics of all counts are saved
   and the whole corpus is rescored, since corpus-wide marginals and total
-  change every decade's scores.
+  change every decade's scores.  A batch should therefore hold a whole
+  delivery, however many files it has.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from collospark import runtime
 from collospark.functions.text import HEBREW_STOP_WORDS, HEBREW_WORD
 from collospark.operators.counts import pair_counts, pair_statistics
 from collospark.operators.joins import inline_words
@@ -45,14 +47,13 @@ KEPT_SCHEMA = "decade int, w1 string, w2 string, npmi double, rel_npmi double"
 
 
 def read_deliveries(
-    spark: SparkSession, path: str, schema: str = DELIVERY_SCHEMA, files_per_batch: int = 1
+    spark: SparkSession, path: str, schema: str = DELIVERY_SCHEMA, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """Stream the delivery files under ``path``, oldest first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .parquet(path)
-    )
+    """Stream the delivery files under ``path``, oldest first, ``files_per_batch`` per micro-batch (None: all present)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(path)
 
 
 def _valid(records: DataFrame, stop_words, token_pattern: str) -> DataFrame:
@@ -182,6 +183,8 @@ def start_collocations(
         spark = batch.sparkSession
         base, batches = _add_batch_counts(batch, batch_id, out_dir, words, token_pattern)
         counts = _summed(spark, out_dir, batches)
+        if len(batches) > 1:
+            counts = runtime.cut_lineage(counts)  # read for the marginals and again for the pairs
         stats_path = f"{out_dir}/statistics/batch={batch_id}"
         pair_statistics(counts).write.mode("overwrite").parquet(stats_path)
         scores = score_npmi(spark.read.parquet(stats_path)).select("decade", "w1", "w2", "npmi")
