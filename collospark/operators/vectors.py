@@ -3,17 +3,18 @@
 The matrix has a row per first word, a column per second word and the pair's score where it is positive, else 0.  Only
 the pairs that occur are stored.  Starting from random directions, multiplying by the matrix and its transpose in turn
 draws the directions towards those that explain most of the scores.  A multiplication is a join and a sum per word;
-only matrices of the vectors' own size reach the driver.
+only matrices of the vectors' own size reach the driver.  Vectors make up nearly all the data that moves, so they move as
+32-bit numbers, after each task has added up its own; sums and products are taken in 64 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark import runtime
@@ -25,6 +26,8 @@ MAX_ROUNDS = 60
 MIN_GAIN = 0.005
 # Directions whose share of the strongest one is smaller are rounding errors.
 NEGLIGIBLE = 1e-11
+# A task holds the vectors of so many pairs while it adds them up, and passes on so many sums at a time.
+HELD_PAIRS, PASSED_SUMS = 300_000, 10_000
 
 
 def word_vectors(stats: DataFrame, size: int = 50, seed: int = 1) -> DataFrame:
@@ -40,8 +43,8 @@ def word_vectors(stats: DataFrame, size: int = 50, seed: int = 1) -> DataFrame:
     entries = runtime.cut_lineage(score_npmi(stats).select("w1", "w2", score.alias("score")))
 
     width = size + max(10, size // 2)
-    signs = [F.when(F.xxhash64("w2", F.lit(seed), F.lit(i)) < 0, -F.col("score")).otherwise(F.col("score")) for i in range(width)]
-    firsts, count = _sums(entries, "w1", signs)
+    signs = [F.when(F.xxhash64("w2", F.lit(seed), F.lit(i)) < 0, -1).otherwise(1).cast("float") for i in range(width)]
+    firsts, count = _sums(entries.withColumn("vector", F.array(*signs)), "w1", width)
     explained = 0.0
     for _ in range(MAX_ROUNDS):
         upright = _scaled_axes(_gram(firsts, width), -0.5)
@@ -67,19 +70,58 @@ def word_vectors(stats: DataFrame, size: int = 50, seed: int = 1) -> DataFrame:
     return first.unionByName(second)
 
 
-def _sums(entries: DataFrame, word: str, terms: Sequence[Column]) -> tuple[DataFrame, int]:
-    """Each word's sums of ``terms`` as a vector with its number of pairs, saved, and the number of words."""
-    names = [f"s{i}" for i in range(len(terms))]
-    sums = entries.groupBy(word).agg(F.count(F.lit(1)).alias("rows"), *[F.sum(t).alias(s) for t, s in zip(terms, names)])
-    return runtime.save_counted(sums.select(word, F.array(*names).alias("vector"), "rows"))
+def _sums(pairs: DataFrame, word: str, width: int) -> tuple[DataFrame, int]:
+    """Each ``word``'s sum of ``vector`` times ``score`` with its number of pairs, saved, and the number of words."""
+
+    def added(held: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words of ``held`` with the sums of their vectors and of their numbers of pairs."""
+        words, vectors, rows = zip(*held, strict=True)
+        words = pa.concat_arrays(words).dictionary_encode()
+        codes = words.indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+        sums = np.add.reduceat(np.concatenate(vectors)[order], starts, axis=0, dtype=np.float64).astype(np.float32)
+        return words.dictionary, sums, np.add.reduceat(np.concatenate(rows)[order], starts)
+
+    def passed(held: list) -> Iterator[pa.RecordBatch]:
+        words, sums, rows = added(held)
+        for i in range(0, len(words), PASSED_SUMS):
+            own = sums[i : i + PASSED_SUMS]
+            vectors = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * width, own.ravel())
+            columns = [words[i : i + PASSED_SUMS], vectors, pa.array(rows[i : i + PASSED_SUMS])]
+            yield pa.RecordBatch.from_arrays(columns, [word, "vector", "rows"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, width)
+            scores = batch["score"].to_numpy().astype(np.float32)
+            held.append((batch[word], vectors * scores[:, None], np.ones(len(scores), np.int64)))
+            total += len(scores)
+            if total >= HELD_PAIRS:
+                held = [added(held)]
+                total = len(held[0][0])
+                if total > HELD_PAIRS // 2:
+                    yield from passed(held)
+                    held, total = [], 0
+        if total:
+            yield from passed(held)
+
+    parts = pairs.select(word, "score", "vector").mapInArrow(add, f"{word} string, vector array<float>, rows bigint")
+    names = [f"s{i}" for i in range(width)]
+    # Dealt by word first, so that the sums below need no further shuffle.
+    sums = parts.repartition(word).groupBy(word).agg(
+        F.sum("rows").alias("rows"), *[F.sum(F.col("vector")[i]).alias(s) for i, s in enumerate(names)]
+    )
+    return runtime.save_counted(sums.select(word, F.array(*names).cast("array<float>").alias("vector"), "rows"))
 
 
 def _product(entries: DataFrame, vectors: DataFrame, count: int, source: str, word: str, width: int):
     """For each ``word``, the vectors of its ``source`` words summed by score."""
     # The limit on broadcast rows is meant for rows of about ten numbers.
     limit = runtime.broadcast_rows(entries.sparkSession) * 10 // width
-    joined = attach_totals(entries, vectors, [source], broadcast_rows=limit, totals_count=count)
-    return _sums(joined, word, [F.col("score") * F.col("vector")[i] for i in range(width)])
+    vectors = vectors.withColumn("vector", F.col("vector").cast("array<float>"))
+    return _sums(attach_totals(entries, vectors, [source], broadcast_rows=limit, totals_count=count), word, width)
 
 
 def _gram(vectors: DataFrame, width: int) -> np.ndarray:
@@ -88,7 +130,7 @@ def _gram(vectors: DataFrame, width: int) -> np.ndarray:
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            rows = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            rows = batch.column(0).flatten().to_numpy().reshape(-1, width).astype(np.float64)
             total += rows.T @ rows
         yield pa.RecordBatch.from_pydict({"cell": np.arange(width * width), "value": total.ravel()})
 

@@ -45,6 +45,20 @@ def test_vectors_explain_nearly_what_the_best_ones_would(spark, size, limit):
     assert 0.95 * best <= reached <= best * (1 + 1e-9)
 
 
+def test_sums_take_little_room_and_are_right_however_few_pairs_a_task_holds(spark, monkeypatch):
+    """Made-up pairs: every word ``b`` meets each of 30 words ``a``, and a task adds up only four pairs at a time."""
+    monkeypatch.setattr(vectors, "HELD_PAIRS", 4, raising=False)
+    entries = spark.range(90).select(
+        F.concat(F.lit("a"), F.col("id") % 30).alias("w1"), F.concat(F.lit("b"), F.floor(F.col("id") / 30)).alias("w2"),
+        F.lit(0.5).alias("score"),
+    )
+    numbers = [F.substring("w1", 2, 9).cast("double"), F.lit(2.0)]
+    table = entries.select("w1").distinct().select("w1", F.array(*numbers).alias("vector"), F.lit(3).alias("rows"))
+    got, count = vectors._product(entries, table, 30, "w1", "w2", 2)
+    assert count == 3 and got.schema["vector"].dataType.simpleString() == "array<float>"
+    assert sorted((r.w2, r.vector, r.rows) for r in got.collect()) == [(f"b{i}", [217.5, 30.0], 30) for i in range(3)]
+
+
 def test_empty_and_scoreless_tables(spark):
     stats = "w1 string, w2 string, c12 bigint, c1 bigint, c2 bigint, n bigint"
     assert vectors.word_vectors(spark.createDataFrame([], stats)).count() == 0
