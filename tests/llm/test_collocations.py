@@ -86,3 +86,11 @@ def test_texts_are_counted_in_one_pass(spark, monkeypatch):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"phrases-{shard}"))
 
     assert jobs(20) == jobs(200_000) > 0
+
+
+def test_packed_buckets_take_little_room():
+    """Made-up hashes, as many as a task holds."""
+    hashes = np.random.default_rng(1).integers(0, 2**64, collocations.HELD_BUCKETS, np.uint64)
+    packed = collocations._packed(collocations._buckets(hashes))
+    size = sum(len(row) for column in ("steps", "times") for row in packed[column].to_pylist())
+    assert size < 2.6 * len(hashes)
