@@ -94,3 +94,32 @@ def test_packed_buckets_take_little_room():
     packed = collocations._packed(collocations._buckets(hashes))
     size = sum(len(row) for column in ("steps", "times") for row in packed[column].to_pylist())
     assert size < 2.6 * len(hashes)
+
+
+def _coded(docs, least):
+    texts = collocations._texts(docs)
+    bits = collocations._frequent_buckets(texts, least, collocations._no_bits(), 1)
+    return collocations._coded(texts, bits), bits
+
+
+def test_rare_words_take_no_room(spark):
+    """Only frequent words are stored, but all are counted."""
+    docs = spark.createDataFrame([(i, "en", f"often rare{i} seldom{i}, often", "r", "p", 1) for i in range(500)], SCHEMA)
+    rows = _coded(docs, 100)[0].collect()
+    assert {word for row in rows for word in row["words"]} == {"often"}
+    assert len({code for row in rows for code in np.frombuffer(row["codes"], np.uint64).tolist()}) == 2
+    assert sum(row["n"] for row in rows) == 2000
+
+
+@pytest.mark.parametrize("room", [1, 500_000])
+def test_a_task_passes_each_phrase_on_once(spark, monkeypatch, room):
+    """However many steps a task counts its words in, unless it has to make room."""
+    monkeypatch.setattr(collocations, "COUNTED_WORDS", 50)
+    monkeypatch.setattr(collocations, "HELD_PHRASES", room)
+    docs = spark.createDataFrame([(i, "en" if i % 2 else "de", "one two three", "r", "p", 1) for i in range(1000)], SCHEMA)
+    coded, bits = _coded(docs.repartition(8), 100)
+    for size in range(2, 6):
+        bits = collocations._frequent_buckets(coded, 100, bits, size)
+    rows = collocations._counts_by_task(coded.coalesce(1), bits).collect()
+    assert sum(row["f"] for row in rows) == 6000
+    assert (len(rows) == 12) == (room > 1)
